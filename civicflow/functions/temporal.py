@@ -21,16 +21,27 @@ def parse_date(c, formats: Sequence[str]) -> Column:
     return F.coalesce(*[call("try_to_date", c, F.lit(f)) for f in formats])
 
 
+def try_timestamp_ntz(text, fmt: str) -> Column:
+    """``to_timestamp_ntz`` that gives null instead of failing on text the format rejects.
+
+    The strict parser only runs on rows the lenient ``try_to_timestamp`` accepted, so the
+    wall time is read exactly, independent of the session time zone.
+    """
+    t = col(text)
+    ok = F.try_to_timestamp(t, F.lit(fmt)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(t, F.lit(fmt)))
+
+
 def parse_timestamp_ntz(c, formats: Sequence[str]) -> Column:
     """Wall-clock timestamp without zone; first matching format wins, else null."""
     c = F.trim(col(c))
-    return F.coalesce(*[call("try_to_timestamp_ntz", c, F.lit(f)) for f in formats])
+    return F.coalesce(*[try_timestamp_ntz(c, f) for f in formats])
 
 
 def combine_date_time(date, time, date_format: str, time_format: str) -> Column:
     """Date and time strings to one wall-clock timestamp; null if either is null or bad."""
     text = F.concat(F.trim(col(date)), F.lit(" "), F.trim(col(time)))
-    return call("try_to_timestamp_ntz", text, F.lit(f"{date_format} {time_format}"))
+    return try_timestamp_ntz(text, f"{date_format} {time_format}")
 
 
 def time_of_day_micros(c) -> Column:
