@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,9 +46,7 @@ def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def reject_totals(flagged: DataFrame, rules: Sequence[str]) -> DataFrame:
     """Per rule in order: rows it rejects, rows first rejected by it, and the running total."""
-    from pyspark.sql import Window
-
-    first = F.element_at("failed_rules", 1)
+    first = F.try_element_at("failed_rules", F.lit(1))
     aggs = []
     for r in rules:
         aggs.append(F.count_if(F.array_contains("failed_rules", r)).alias(f"{r}|hits"))
@@ -65,10 +63,9 @@ def reject_totals(flagged: DataFrame, rules: Sequence[str]) -> DataFrame:
 def profile_columns(df: DataFrame, domain_limit: int = 20) -> DataFrame:
     """One row per column: nulls, null share, distinct count, min, max, longest value, small domain.
 
-    All columns are profiled in one aggregate. Distinct counts are exact; the domain is
-    gathered only up to ``domain_limit + 1`` values per column (``slice`` of a sorted set
-    is not enough, so values are capped with a per-column ``collect_set`` bounded by
-    construction: the domain is reported only when the distinct count is small).
+    All columns are profiled in one aggregate with exact distinct counts. Domains are then
+    gathered only for the columns whose distinct count is at most ``domain_limit``, from a
+    distinct ``(column, value)`` list, so no unbounded set is ever collected.
     """
     total = F.count(F.lit(1)).alias("_total")
     aggs = [total]
