@@ -128,3 +128,12 @@ def test_failed_load_leaves_old_table(spark, tmp_path):
         bonds.load_trade_table(bad, root)
     from civicflow.sinks import versioned
     assert versioned.read_current(spark, f"{root}/trades").count() == 1
+
+
+def test_empty_table_round_trip(spark, tmp_path):
+    from civicflow.sinks import versioned
+
+    empty = spark.createDataFrame([], "k string, year int")
+    versioned.write_table(empty, str(tmp_path / "e"), partition_by=["year"])
+    back = versioned.read_current(spark, str(tmp_path / "e"))
+    assert back.count() == 0 and set(back.columns) == {"k", "year"}
