@@ -120,11 +120,14 @@ def clock_elapsed_seconds(period, clock, regulation_periods: int = 4,
     Any other clock form gives null.
     """
     p = col(period)
-    pattern = r"^PT(\d+)M(\d+(?:\.\d+)?)S$"
+    pattern = r"^PT(\d+)M(\d+(?:\.\d{1,3})?)S$"
     v = F.trim(col(clock))
     ok = v.rlike(pattern)
-    remaining = F.regexp_extract(v, pattern, 1).cast("double") * 60 + F.regexp_extract(v, pattern, 2).cast("double")
+    # exact decimal arithmetic, so elapsed times land on whole hundredths without drift
+    remaining = (F.regexp_extract(v, pattern, 1).cast("decimal(12,3)") * 60
+                 + F.regexp_extract(v, pattern, 2).cast("decimal(12,3)"))
     reg = F.lit(regulation_periods)
-    before = F.when(p <= reg, (p - 1) * period_s).otherwise(reg * period_s + (p - reg - 1) * overtime_s)
-    length = F.when(p <= reg, F.lit(period_s)).otherwise(F.lit(overtime_s))
-    return F.when(ok & p.isNotNull() & (p >= 1), before + length - remaining)
+    before = F.when(p <= reg, (p - 1) * F.lit(period_s).cast("decimal(12,3)")).otherwise(
+        reg * F.lit(period_s).cast("decimal(12,3)") + (p - reg - 1) * F.lit(overtime_s).cast("decimal(12,3)"))
+    length = F.when(p <= reg, F.lit(period_s)).otherwise(F.lit(overtime_s)).cast("decimal(12,3)")
+    return F.when(ok & p.isNotNull() & (p >= 1), (before + length - remaining).cast("double"))
