@@ -129,7 +129,20 @@ def polygon_edges(df: DataFrame, keys: Sequence[str], geometry: str = "geometry"
                         right["x"].alias("x2"), right["y"].alias("y2")).filter(F.col("x1") < F.col("x2"))
 
 
-def slab_pieces(edges: DataFrame, keys: Sequence[str], owner: str, role: str, roles: Sequence[str], keep) -> DataFrame:
+def _edge_tiles(edges: DataFrame, keys: Sequence[str], tiles: int):
+    """Each edge listed under every x-tile of its key that its x-range touches."""
+    ext = edges.groupBy(*keys).agg(F.min("x1").alias("_kx0"), F.max("x2").alias("_kx1"))
+    width = F.greatest((F.col("_kx1") - F.col("_kx0")) / tiles, F.lit(1e-12))
+    t = edges.join(ext, list(keys))
+
+    def tile_of(x):
+        return F.least(F.floor((x - F.col("_kx0")) / width).cast("long"), F.lit(tiles - 1))
+
+    return t.withColumn("_tile", F.explode(F.sequence(tile_of(F.col("x1")), tile_of(F.col("x2"))))), tile_of
+
+
+def slab_pieces(edges: DataFrame, keys: Sequence[str], owner: str, role: str, roles: Sequence[str], keep,
+                tiles: int = 64) -> DataFrame:
     """Disjoint trapezoids covering the region where ``keep(counts)`` holds, per key.
 
     ``edges`` has ``keys``, ``owner`` (which shape an edge bounds), ``role`` (which layer it
@@ -138,24 +151,35 @@ def slab_pieces(edges: DataFrame, keys: Sequence[str], owner: str, role: str, ro
     sorting them by their height at mid-slab and keeping a running count of how many
     polygons of each role enclose the gap above each edge gives exact coverage. ``keep``
     maps a column of per-role counts (``struct`` named by role values) to a boolean.
-    Returns keys, slab bounds, lower and upper segment heights at both slab ends and area.
+
+    Both joins that pair edges (edge with edge for crossings, edge with slab for spans) are
+    equi-joins on the key and an x-tile, so a large key is split into ``tiles`` independent
+    pieces of work instead of one quadratic self-join. Returns keys, slab bounds, lower and
+    upper segment heights at both slab ends and the area of each piece.
     """
     keys = list(keys)
+    tiled, tile_of = _edge_tiles(edges, keys, tiles)
     xs = edges.select(*keys, F.explode(F.array("x1", "x2")).alias("x"))
-    # x of every proper crossing between two edges of the same key whose x-ranges overlap
-    a = edges.select(*keys, *[F.col(c).alias(f"a_{c}") for c in ("x1", "y1", "x2", "y2")])
-    b = edges.select(*keys, *[F.col(c).alias(f"b_{c}") for c in ("x1", "y1", "x2", "y2")])
-    pairs = a.join(b, keys).filter((F.col("a_x1") < F.col("b_x2")) & (F.col("b_x1") < F.col("a_x2")))
+    cols = ("x1", "y1", "x2", "y2")
+    a = tiled.select(*keys, "_tile", *[F.col(c).alias(f"a_{c}") for c in cols])
+    b = tiled.select(*keys, "_tile", *[F.col(c).alias(f"b_{c}") for c in cols])
+    overlap = (
+        (F.col("a_x1") < F.col("b_x2")) & (F.col("b_x1") < F.col("a_x2"))
+        & (F.least("a_y1", "a_y2") <= F.greatest("b_y1", "b_y2")) & (F.least("b_y1", "b_y2") <= F.greatest("a_y1", "a_y2"))
+    )
+    pairs = a.join(b, keys + ["_tile"]).filter(overlap)
     sa = (F.col("a_y2") - F.col("a_y1")) / (F.col("a_x2") - F.col("a_x1"))
     sb = (F.col("b_y2") - F.col("b_y1")) / (F.col("b_x2") - F.col("b_x1"))
     ix = (F.col("b_y1") - F.col("a_y1") + sa * F.col("a_x1") - sb * F.col("b_x1")) / (sa - sb)
-    crossings = pairs.filter(sa != sb).select(*keys, ix.alias("x")).filter(
-        (F.col("x") > F.greatest("a_x1", "b_x1")) & (F.col("x") < F.least("a_x2", "b_x2")))
+    crossings = pairs.filter(sa != sb).select(*keys, ix.alias("x"), "a_x1", "b_x1", "a_x2", "b_x2").filter(
+        (F.col("x") > F.greatest("a_x1", "b_x1")) & (F.col("x") < F.least("a_x2", "b_x2"))).select(*keys, "x")
     cuts = xs.unionByName(crossings).distinct()
     w = Window.partitionBy(*keys).orderBy("x")
     slabs = cuts.select(*keys, F.col("x").alias("sx1"), F.lead("x").over(w).alias("sx2")).filter(F.col("sx2").isNotNull())
-    # each edge spans a run of slabs; match by range on the same key
-    spans = edges.join(slabs, keys).filter((F.col("x1") <= F.col("sx1")) & (F.col("x2") >= F.col("sx2")))
+    ext = tiled.select(*keys, "_kx0", "_kx1").distinct()
+    slabs = slabs.join(ext, keys).withColumn("_tile", tile_of(F.col("sx1"))).drop("_kx0", "_kx1")
+    spans = tiled.drop("_kx0", "_kx1").join(slabs, keys + ["_tile"]).filter(
+        (F.col("x1") <= F.col("sx1")) & (F.col("x2") >= F.col("sx2")))
     slope = (F.col("y2") - F.col("y1")) / (F.col("x2") - F.col("x1"))
     spans = spans.withColumn("yl", F.col("y1") + slope * (F.col("sx1") - F.col("x1")))
     spans = spans.withColumn("yr", F.col("y1") + slope * (F.col("sx2") - F.col("x1")))
