@@ -91,7 +91,7 @@ CRASH_TS = "try_strptime(trim(crash_date) || ' ' || trim(crash_time), '%m/%d/%Y
 CRASH_HOUR_PROFILE_SQL = f"""
 WITH t AS (SELECT {CRASH_TS} AS ts, {count0('number_of_persons_injured')} AS inj FROM collision_reports)
 SELECT CAST(dayofweek(ts) + 1 AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS collisions,
-       sum(inj) AS persons_injured, sum(inj) / count(*) AS injured_per_collision
+       CAST(sum(inj) AS BIGINT) AS persons_injured, sum(inj) / count(*) AS injured_per_collision
 FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
@@ -230,8 +230,8 @@ SELECT * FROM accepted
 
 DAILY_CASUALTIES_SQL = f"""
 WITH {ACCEPTED_COLLISIONS_CTE}
-SELECT CAST(crash_ts AS DATE) AS crash_date, count(*) AS collisions, sum(persons_injured) AS persons_injured,
-       sum(persons_killed) AS persons_killed
+SELECT CAST(crash_ts AS DATE) AS crash_date, count(*) AS collisions, CAST(sum(persons_injured) AS BIGINT) AS persons_injured,
+       CAST(sum(persons_killed) AS BIGINT) AS persons_killed
 FROM accepted WHERE crash_ts IS NOT NULL GROUP BY 1 HAVING sum(persons_injured) > 0
 """
 

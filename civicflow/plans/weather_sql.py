@@ -64,7 +64,7 @@ WITH r AS (
   SELECT station, TRY_CAST(substr(date, 1, 4) AS INTEGER) AS year, date, {_NULL_CELLS} AS nulls
   FROM weather_reports WHERE trim(report_type) = 'FM-15'
 ),
-g AS (SELECT station, year, count(*) AS observations, sum(nulls) AS null_cells, count(DISTINCT date) AS d
+g AS (SELECT station, year, count(*) AS observations, CAST(sum(nulls) AS BIGINT) AS null_cells, count(DISTINCT date) AS d
       FROM r GROUP BY 1, 2)
 SELECT station, year, observations,
        CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 8784 ELSE 8760 END AS expected,
