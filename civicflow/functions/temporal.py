@@ -5,6 +5,7 @@ Parsing is strict: a value that matches none of the given formats is null, never
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,20 +16,72 @@ from civicflow.functions.util import call, col
 MICROS_PER_SECOND = 1_000_000
 
 
+# Pattern letters and the text they can match, for a cheap shape test before parsing.
+_PATTERN_SHAPES = [("yyyy", r"\d{4}"), ("MM", r"\d{2}"), ("dd", r"\d{2}"), ("HH", r"\d{2}"), ("mm", r"\d{2}"),
+                   ("ss", r"\d{2}"), ("M", r"\d{1,2}"), ("d", r"\d{1,2}"), ("H", r"\d{1,2}"), ("h", r"\d{1,2}"),
+                   ("a", "[AaPp][Mm]")]
+
+
+def format_shape(fmt: str) -> str:
+    """A regular expression that every text matching the datetime pattern ``fmt`` matches."""
+    out, i = [], 0
+    while i < len(fmt):
+        if fmt[i] == "'":
+            j = fmt.index("'", i + 1)
+            out.append(re.escape(fmt[i + 1:j]))
+            i = j + 1
+            continue
+        if fmt[i] == "[":
+            j = fmt.index("]", i)
+            out.append("(?:" + format_shape(fmt[i + 1:j]) + ")?")
+            i = j + 1
+            continue
+        if fmt[i] == "S":
+            j = i
+            while j < len(fmt) and fmt[j] == "S":
+                j += 1
+            out.append(r"\d{1,%d}" % (j - i))
+            i = j
+            continue
+        for letters, rx in _PATTERN_SHAPES:
+            if fmt.startswith(letters, i):
+                out.append(rx)
+                i += len(letters)
+                break
+        else:
+            out.append(re.escape(fmt[i]))
+            i += 1
+    return "".join(out)
+
+
 def parse_date(c, formats: Sequence[str]) -> Column:
-    """First format that parses wins, else null (``try_to_date`` per format)."""
+    """First format that parses wins, else null.
+
+    Each format is tried only on text of its shape, so rows never pay for a failed parse
+    of a format they cannot match; ``yyyy-MM-dd`` and ``yyyy/MM/dd`` use the fast date cast.
+    """
     c = F.trim(col(c))
-    return F.coalesce(*[call("try_to_date", c, F.lit(f)) for f in formats])
+    out = None
+    for f in formats:
+        shape = c.rlike("^" + format_shape(f) + "$")
+        if f in ("yyyy-MM-dd", "yyyy/MM/dd"):
+            parsed = F.regexp_replace(c, "/", "-").try_cast("date")
+        else:
+            parsed = call("try_to_date", c, F.lit(f))
+        out = F.when(shape, parsed) if out is None else out.when(shape, parsed)
+    return F.coalesce(out) if out is not None else F.lit(None).cast("date")
 
 
 def try_timestamp_ntz(text, fmt: str) -> Column:
     """``to_timestamp_ntz`` that gives null instead of failing on text the format rejects.
 
-    The strict parser only runs on rows the lenient ``try_to_timestamp`` accepted, so the
-    wall time is read exactly, independent of the session time zone.
+    Only text of the format's shape is parsed; the strict parser then runs on rows the
+    lenient ``try_to_timestamp`` accepted, so the wall time is read exactly, independent of
+    the session time zone.
     """
     t = col(text)
-    ok = F.try_to_timestamp(t, F.lit(fmt)).isNotNull()
+    shape = t.rlike("^" + format_shape(fmt) + "$")
+    ok = shape & F.try_to_timestamp(t, F.lit(fmt)).isNotNull()
     return F.when(ok, F.to_timestamp_ntz(t, F.lit(fmt)))
 
 
@@ -47,14 +100,13 @@ def combine_date_time(date, time, date_format: str, time_format: str) -> Column:
 def time_of_day_micros(c) -> Column:
     """``HH:mm:ss`` with an optional fraction to microseconds since midnight; else null."""
     v = F.trim(col(c))
-    pattern = r"^(\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
-    ok = v.rlike(pattern)
-    h = F.regexp_extract(v, pattern, 1).cast("long")
-    m = F.regexp_extract(v, pattern, 2).cast("long")
-    s = F.regexp_extract(v, pattern, 3).cast("long")
-    frac = F.rpad(F.regexp_extract(v, pattern, 4), 6, "0").cast("long")
-    micros = ((h * 60 + m) * 60 + s) * MICROS_PER_SECOND + frac
-    return F.when(ok & (h < 24) & (m < 60) & (s < 60), micros)
+    ok = v.rlike(r"^\d{1,2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    parts = F.split(v, ":")
+    h = F.element_at(parts, 1).try_cast("long")
+    m = F.element_at(parts, 2).try_cast("long")
+    sec = F.element_at(parts, 3).try_cast("decimal(9,6)")
+    micros = ((h * 60 + m) * 60 * MICROS_PER_SECOND + (sec * MICROS_PER_SECOND).cast("long"))
+    return F.when(ok, F.when((h < 24) & (m < 60) & (sec < 60), micros))
 
 
 def repair_century(c) -> Column:

@@ -3,13 +3,16 @@
 FARE_ROUTE_REPORT_SQL = """
 WITH f AS (SELECT DISTINCT * FROM market_fares),
 g AS (
-  SELECT origin, dest, tk_carrier AS carrier, sum(passengers * mkt_fare) AS pf,
+  SELECT origin, dest, tk_carrier AS carrier,
+         sum(CAST(round(passengers) AS BIGINT) * CAST(round(mkt_fare * 100) AS BIGINT)) AS pf_cents,
+         sum(CAST(round(passengers) AS BIGINT)) AS p_int,
          sum(CASE WHEN mkt_distance <> 0 THEN passengers * mkt_fare / mkt_distance END) AS pm,
          sum(passengers) AS passengers, round(avg(mkt_distance), 0) AS distance
   FROM f WHERE tk_carrier NOT IN ('--', '99') GROUP BY 1, 2, 3
 ),
 r AS (
-  SELECT origin, dest, carrier, round(pf / NULLIF(passengers, 0), 0) AS fare,
+  SELECT origin, dest, carrier,
+         CASE WHEN p_int <> 0 THEN CAST(sign(pf_cents) * ((2 * abs(pf_cents) + 100 * p_int) // (200 * p_int)) AS DOUBLE) END AS fare,
          round(coalesce(pm, 0) / NULLIF(passengers, 0), 3) AS fare_per_mile, passengers, distance
   FROM g
 )
@@ -19,7 +22,7 @@ SELECT * FROM r WHERE passengers > 20 AND fare > 50 AND fare < 5000
 FARE_TOP_ROUTES_SQL = """
 WITH f AS (SELECT DISTINCT * FROM market_fares),
 g AS (
-  SELECT origin, dest, sum(passengers * 10) AS estimated_total_passengers, round(avg(mkt_fare), 2) AS avg_fare,
+  SELECT origin, dest, sum(passengers * 10) AS estimated_total_passengers, (sign(sum(CAST(round(mkt_fare * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round(mkt_fare * 100) AS BIGINT))) + count(mkt_fare)) // (2 * count(mkt_fare))) / 100.0) AS avg_fare,
          count(*) AS num_tickets
   FROM f WHERE year = 2024 GROUP BY 1, 2
 )
@@ -29,7 +32,7 @@ FROM g ORDER BY estimated_total_passengers DESC, origin, dest LIMIT 10
 
 FARE_CARRIER_SUMMARY_SQL = """
 WITH f AS (SELECT DISTINCT * FROM market_fares)
-SELECT tk_carrier AS carrier, count(*) AS num_tickets, round(avg(mkt_fare), 2) AS avg_fare,
+SELECT tk_carrier AS carrier, count(*) AS num_tickets, (sign(sum(CAST(round(mkt_fare * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round(mkt_fare * 100) AS BIGINT))) + count(mkt_fare)) // (2 * count(mkt_fare))) / 100.0) AS avg_fare,
        round(stddev_samp(mkt_fare), 2) AS fare_stddev, sum(passengers * 10) AS estimated_total_passengers
 FROM f WHERE year = 2024 AND quarter = 2 AND mkt_fare > 0 GROUP BY 1 HAVING count(*) > 1000
 """
@@ -37,7 +40,7 @@ FROM f WHERE year = 2024 AND quarter = 2 AND mkt_fare > 0 GROUP BY 1 HAVING coun
 FARE_AIRPORT_TREND_SQL = """
 WITH f AS (SELECT DISTINCT * FROM market_fares)
 SELECT year, quarter, count(DISTINCT dest) AS num_destinations, sum(passengers * 10) AS estimated_total_passengers,
-       round(avg(mkt_fare), 2) AS avg_fare
+       (sign(sum(CAST(round(mkt_fare * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round(mkt_fare * 100) AS BIGINT))) + count(mkt_fare)) // (2 * count(mkt_fare))) / 100.0) AS avg_fare
 FROM f WHERE origin = 'WXW' GROUP BY 1, 2
 """
 
