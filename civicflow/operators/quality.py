@@ -63,44 +63,35 @@ def reject_totals(flagged: DataFrame, rules: Sequence[str]) -> DataFrame:
 def profile_columns(df: DataFrame, domain_limit: int = 20) -> DataFrame:
     """One row per column: nulls, null share, distinct count, min, max, longest value, small domain.
 
-    All columns are profiled in one aggregate with exact distinct counts. Domains are then
-    gathered only for the columns whose distinct count is at most ``domain_limit``, from a
-    distinct ``(column, value)`` list, so no unbounded set is ever collected.
+    The table is unpivoted once to ``(position, value)`` and reduced in two aggregates:
+    first the count of every distinct value per column (combined map-side, so a value that
+    fills a third of a column costs one row per task), then one row per column from those
+    counts. Domains are gathered only for columns with at most ``domain_limit`` distinct
+    values, so no unbounded list is ever collected.
     """
-    total = F.count(F.lit(1)).alias("_total")
-    aggs = [total]
-    for c in df.columns:
-        v = F.col(f"`{c}`").cast("string")
-        aggs += [
-            F.count_if(v.isNull()).alias(f"{c}|nulls"),
-            F.count_distinct(v).alias(f"{c}|distinct"),
-            F.min(v).alias(f"{c}|min"),
-            F.max(v).alias(f"{c}|max"),
-            F.max(F.length(v)).alias(f"{c}|len"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                 F.col(f"`{c}|nulls`").alias("null_count"), F.col(f"`{c}|distinct`").alias("distinct_count"),
-                 F.col(f"`{c}|min`").alias("min_value"), F.col(f"`{c}|max`").alias("max_value"),
-                 F.col(f"`{c}|len`").cast("int").alias("max_length"))
-        for i, c in enumerate(df.columns, 1)])).alias("r")
-    prof = wide.select("_total", rows).select("_total", "r.*")
-    prof = prof.withColumn("null_share", F.col("null_count") / F.col("_total"))
-    # Domains: only for columns with few distinct values, from a distinct (column, value) list
-    small = [r["column_name"] for r in prof.filter(F.col("distinct_count") <= domain_limit).select("column_name").collect()]
-    if small:
-        values = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in small])).alias("p")
-        ).select("p.*").filter(F.col("v").isNotNull()).distinct()
-        domains = values.groupBy("column_name").agg(F.array_sort(F.collect_list("v")).alias("domain"))
-        prof = prof.join(F.broadcast(domains), "column_name", "left")
-        prof = prof.withColumn("domain", F.when(F.col("distinct_count") <= domain_limit,
-                                                F.coalesce("domain", F.array().cast("array<string>"))))
-    else:
-        prof = prof.withColumn("domain", F.lit(None).cast("array<string>"))
-    return prof.select("position", "column_name", "null_count", "null_share", "distinct_count", "min_value",
-                       "max_value", "max_length", "domain")
+    cols = df.columns
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").cast("string").alias("v")) for i, c in enumerate(cols, 1)
+    ])).alias("p")).select("p.position", "p.v")
+    values = long.groupBy("position", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_col = values.groupBy("position").agg(
+        F.sum("n").alias("_total"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
+        F.max(F.length("v")).cast("int").alias("max_length"),
+    )
+    small = per_col.filter(F.col("distinct_count") <= domain_limit).select("position")
+    domains = values.filter(F.col("v").isNotNull()).join(small, "position", "left_semi").groupBy("position").agg(
+        F.array_sort(F.collect_list("v")).alias("domain"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols, 1)), "position int, column_name string")
+    out = per_col.join(F.broadcast(names), "position").join(domains, "position", "left")
+    domain = F.when(F.col("distinct_count") <= domain_limit, F.coalesce("domain", F.array().cast("array<string>")))
+    return out.select(
+        F.col("position").cast("int").alias("position"), "column_name", "null_count",
+        (F.col("null_count") / F.col("_total")).alias("null_share"), "distinct_count", "min_value", "max_value",
+        "max_length", domain.alias("domain"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
