@@ -183,3 +183,38 @@ def clock_elapsed_seconds(period, clock, regulation_periods: int = 4,
         reg * F.lit(period_s).cast("decimal(12,3)") + (p - reg - 1) * F.lit(overtime_s).cast("decimal(12,3)"))
     length = F.when(p <= reg, F.lit(period_s)).otherwise(F.lit(overtime_s)).cast("decimal(12,3)")
     return F.when(ok & p.isNotNull() & (p >= 1), (before + length - remaining).cast("double"))
+
+
+def parse_hour_ending(c, date_format: str = "MM/dd/yyyy", rollover: bool = True) -> Column:
+    """``<date> HH:mm`` hour-ending text (optionally marked `` DST``) to a wall-clock timestamp.
+
+    ``24:00`` is midnight of the next day with ``rollover``, else of the same day. The hour
+    must be the whole time part, so ``10:24:00`` is never taken for ``24:00``.
+    """
+    v = F.regexp_replace(F.trim(col(c)), r"\s+DST$", "")
+    pattern = r"^(\S+)\s+(\d{1,2}):(\d{2})$"
+    date = parse_date(F.regexp_extract(v, pattern, 1), [date_format])
+    h = F.regexp_extract(v, pattern, 2).try_cast("int")
+    m = F.regexp_extract(v, pattern, 3).try_cast("int")
+    ok = v.rlike(pattern) & (h <= 24) & (m < 60) & ~((h == 24) & (m != 0))
+    day = F.when((h == 24) & F.lit(rollover), F.date_add(date, 1)).otherwise(date)
+    hour = F.when(h == 24, F.lit(0)).otherwise(h)
+    ts = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, m)
+    return F.when(ok & date.isNotNull(), ts)
+
+
+def timestamp_from_parts(year, month, day, hour, minute) -> Column:
+    """Five numeric columns to a wall-clock timestamp; impossible dates give null."""
+    y, mo, d, h, mi = (col(x) for x in (year, month, day, hour, minute))
+    text = F.format_string("%04d-%02d-%02d %02d:%02d", y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"),
+                           mi.cast("int"))
+    return F.when(y.isNotNull() & mo.isNotNull() & d.isNotNull() & h.isNotNull() & mi.isNotNull(),
+                  try_timestamp_ntz(text, "yyyy-MM-dd HH:mm"))
+
+
+def round_to_unit(ts, seconds: int) -> Column:
+    """Round a wall-clock timestamp to the nearest multiple of ``seconds`` (ties to even)."""
+    t = col(ts)
+    micros = F.unix_micros(t.cast("timestamp"))
+    step = seconds * MICROS_PER_SECOND
+    return F.timestamp_micros((F.bround(micros / step) * step).cast("long")).cast("timestamp_ntz")

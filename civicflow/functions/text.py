@@ -83,3 +83,28 @@ def regex_flag(c, pattern: str) -> Column:
 
 def upper_trim(c) -> Column:
     return F.upper(F.trim(col(c)))
+
+
+def override_by_key(key, value, mapping: Mapping[str, str]) -> Column:
+    """The mapped text when ``key`` has an entry in ``mapping``, else ``value`` unchanged."""
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return F.coalesce(F.try_element_at(lookup, col(key)), col(value))
+
+
+def bucketize(c, edges: Sequence[float], labels: Sequence[str], zero_label: str | None = None) -> Column:
+    """Right-closed bands ``(e[i-1], e[i]]`` labelled in value order; an optional separate zero band.
+
+    ``labels`` has one entry per band, the first band being ``(-inf, edges[0]]``; values above
+    the last edge get no band (null).
+    """
+    v = col(c)
+    expr = F.when(v == 0, F.lit(zero_label)) if zero_label is not None else None
+    for edge, label in zip(edges, labels):
+        cond = v <= edge
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def json_field(c, path: str) -> Column:
+    """A scalar from a JSON text by path (``$.a.b``); null when absent or not JSON."""
+    return F.get_json_object(col(c), path)

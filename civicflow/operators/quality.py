@@ -102,3 +102,41 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Child rows whose key has no parent row (an anti join, so null keys are orphans too)."""
     return child.join(parent.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def expect(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Named row-level expectations (true when a row passes) as ``(check, violations, passed)``.
+
+    All checks run in one aggregate; a null result counts as a violation.
+    """
+    wide = df.agg(*[F.count_if(~F.coalesce(c, F.lit(False))).alias(f"{n}|v") for n, c in checks.items()])
+    long = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(f"`{n}|v`").alias("violations")) for n in checks])).alias("r"))
+    return long.select("r.*", (F.col("r.violations") == 0).alias("passed"))
+
+
+def grade_band_ok(grade, score) -> Column:
+    """Grade agrees with score: A at most 13, B from 14 to 27, C at least 28; other grades pass."""
+    g, s = (F.col(x) if isinstance(x, str) else x for x in (grade, score))
+    return (
+        F.when(g == "A", s <= 13).when(g == "B", s.between(14, 27)).when(g == "C", s >= 28).otherwise(F.lit(True))
+    )
+
+
+def reconcile_fields(df: DataFrame, reported: str, detected: str, null_is_conflict: bool = False) -> DataFrame:
+    """Add ``resolved`` (detected, else reported) and ``conflict`` between the two values.
+
+    A conflict needs both values unless ``null_is_conflict``, in which case a missing
+    reported value next to a detected one also conflicts.
+    """
+    r, d = F.col(reported), F.col(detected)
+    both = r.isNotNull() & d.isNotNull() & (r != d)
+    conflict = (both | (r.isNull() & d.isNotNull())) if null_is_conflict else both
+    return df.withColumn("resolved", F.coalesce(d, r)).withColumn("conflict", F.coalesce(conflict, F.lit(False)))
+
+
+def mismatch_pairs(df: DataFrame, reported: str, detected: str) -> DataFrame:
+    """Counts of (reported, detected) pairs that disagree where both exist, most frequent first."""
+    r, d = F.col(reported), F.col(detected)
+    return (df.filter(r.isNotNull() & d.isNotNull() & (r != d)).groupBy(reported, detected)
+            .agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("rows").desc(), reported, detected))
