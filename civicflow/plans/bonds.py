@@ -89,14 +89,29 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     return screen_trades(raw).filter(F.col("reject").isNull()).drop("reject")
 
 
-def kept_trades(raw: DataFrame) -> DataFrame:
-    """One typed row per trade version: the first copy by source file name, then file position."""
-    first = dedup_keep_first(accepted_rows(raw), TRADE_KEY, ["source_file", "_file", "_pos"])
+def kept_trades(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per trade version: the first copy by source file name, then file position.
+
+    Which copy is first depends only on the key and the order columns, so ``columns`` can
+    name just the fields a job needs: the dedupe then carries only those through its
+    shuffle, and the Parquet scan reads only them.
+    """
+    accepted = accepted_rows(raw)
+    if columns is not None:
+        fixed = list(TRADE_KEY) + ["source_file", "_file", "_pos", "year"]
+        accepted = accepted.select(*fixed, *[c for c in columns if c not in fixed])
+    first = dedup_keep_first(accepted, TRADE_KEY, ["source_file", "_file", "_pos"])
     return type_trades(first.drop("_file", "_pos"))
 
 
-def load_trades(spark: SparkSession, root: str) -> DataFrame:
-    return kept_trades(read_with_position(spark, root, "bond_trades"))
+def load_trades(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return kept_trades(read_with_position(spark, root, "bond_trades"), columns)
+
+
+# Fields each family of analyses reads, so scans and shuffles carry nothing else.
+ATTRIBUTE_COLUMNS = ("cusip", "security_description", "maturity_date", "dated_date", "coupon")
+ACTIVITY_COLUMNS = ATTRIBUTE_COLUMNS + ("trade_type_indicator", "trade_date", "dollar_price", "yield")
+DEALER_COLUMNS = ("cusip", "trade_type_indicator", "trade_date", "time_of_trade", "dollar_price", "yield")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -196,7 +211,7 @@ def activity_stats(trades: DataFrame) -> DataFrame:
 
 def bond_activity_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-security statistics view over the loaded trades."""
-    return activity_stats(load_trades(spark, root))
+    return activity_stats(load_trades(spark, root, ACTIVITY_COLUMNS))
 
 
 def active_universe(trades: DataFrame, min_trades: int = 100, min_days: int = 10, min_fraction: float = 0.1,
@@ -225,7 +240,7 @@ def active_universe(trades: DataFrame, min_trades: int = 100, min_days: int = 10
 
 def bond_active_universe(spark: SparkSession, root: str) -> DataFrame:
     """Securities traded more than 100 times on more than 10 days and on over 10% of their span."""
-    return active_universe(load_trades(spark, root))
+    return active_universe(load_trades(spark, root, ACTIVITY_COLUMNS))
 
 
 def daily_history(trades: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -248,7 +263,7 @@ def daily_history(trades: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
 def bond_daily_history(spark: SparkSession, root: str) -> DataFrame:
     """Daily dealer trading history for every security and trade date."""
-    return daily_history(load_trades(spark, root))
+    return daily_history(load_trades(spark, root, DEALER_COLUMNS))
 
 
 def dealer_price_series(trades: DataFrame) -> DataFrame:
@@ -286,7 +301,7 @@ def price_panel(trades: DataFrame, n: int = 5) -> DataFrame:
 
 def bond_price_panel(spark: SparkSession, root: str) -> DataFrame:
     """Date-by-bond panel of daily mean dealer price for the five busiest bonds."""
-    return price_panel(load_trades(spark, root), 5)
+    return price_panel(load_trades(spark, root, DEALER_COLUMNS), 5)
 
 
 def _abs_error(value: str, predictor: str) -> Column:
@@ -335,7 +350,7 @@ def baseline_errors(trades: DataFrame, min_trades: int = 20) -> DataFrame:
 
 def bond_baseline_errors(spark: SparkSession, root: str) -> DataFrame:
     """Naive predictor errors per bond and day with at least 20 dealer trades."""
-    return baseline_errors(load_trades(spark, root), 20)
+    return baseline_errors(load_trades(spark, root, DEALER_COLUMNS), 20)
 
 
 def yield_curve(trades: DataFrame, trade_date: str, max_years: int = 30) -> DataFrame:
@@ -350,7 +365,7 @@ def yield_curve(trades: DataFrame, trade_date: str, max_years: int = 30) -> Data
 
 def bond_yield_curve(spark: SparkSession, root: str) -> DataFrame:
     """Yield curve of trades on 2024-12-31."""
-    return yield_curve(load_trades(spark, root), "2024-12-31")
+    return yield_curve(load_trades(spark, root, ("trade_date", "yield", "maturity_date")), "2024-12-31")
 
 
 def pairwise_correlation(series: DataFrame, universe: DataFrame, min_periods: int = 50) -> DataFrame:
@@ -369,7 +384,7 @@ def pairwise_correlation(series: DataFrame, universe: DataFrame, min_periods: in
 
 def bond_pairwise_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlations of daily dealer prices for all pairs in the active universe."""
-    trades = load_trades(spark, root)
+    trades = load_trades(spark, root, ACTIVITY_COLUMNS)
     return pairwise_correlation(dealer_price_series(trades), active_universe(trades), 50)
 
 
@@ -387,7 +402,7 @@ def security_lookup(trades: DataFrame, ids: DataFrame) -> DataFrame:
 
 def bond_security_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Attributes for a fixed bond, the ten busiest others and an id that does not exist."""
-    trades = load_trades(spark, root)
+    trades = load_trades(spark, root, ATTRIBUTE_COLUMNS)
     spark_ids = spark.createDataFrame([("7Q4M2RAK3",), ("ZZZZZZZZ0",)], "cusip string")
     others = most_traded(trades.filter(F.col("cusip") != "7Q4M2RAK3"), 10).select("cusip")
     return security_lookup(trades, spark_ids.unionByName(others))
@@ -395,7 +410,8 @@ def bond_security_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def bond_price_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of price, yield and par traded."""
-    return stats.describe(load_trades(spark, root), ["dollar_price", "yield", "par_traded"])
+    return stats.describe(load_trades(spark, root, ("dollar_price", "yield", "par_traded")),
+                          ["dollar_price", "yield", "par_traded"])
 
 
 def trades_per_security(trades: DataFrame) -> DataFrame:
@@ -404,13 +420,14 @@ def trades_per_security(trades: DataFrame) -> DataFrame:
 
 def bond_trade_count_histogram(spark: SparkSession, root: str) -> DataFrame:
     """100-bin histogram and cumulative share of trades per bond."""
-    counts = trades_per_security(load_trades(spark, root))
+    counts = trades_per_security(load_trades(spark, root, ("cusip",)))
     return stats.histogram(counts, "num_trades", 100).withColumnRenamed("rows", "bonds")
 
 
 def bond_median_yield_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median yield per trade type and year (rank error well under 1%)."""
-    t = load_trades(spark, root).filter(F.col("yield").isNotNull() & F.col("trade_date").isNotNull())
+    t = load_trades(spark, root, ("trade_type_indicator", "trade_date", "yield")).filter(
+        F.col("yield").isNotNull() & F.col("trade_date").isNotNull())
     t = t.withColumn("year", F.year("trade_date"))
     return t.groupBy("trade_type_indicator", "year").agg(
         F.count(F.lit(1)).alias("n"),
@@ -440,7 +457,7 @@ def run_sql(spark: SparkSession, sql: str, params: dict) -> DataFrame:
 
 def bond_sql_query(spark: SparkSession, root: str) -> DataFrame:
     """Dealer trades of at least 100,000 par for a bound list of bonds, by bond."""
-    trades = load_trades(spark, root)
+    trades = load_trades(spark, root, ("cusip", "trade_type_indicator", "par_traded", "dollar_price"))
     trades.createOrReplaceTempView("bond_trades_kept")
     ranked = most_traded(trades, 5).filter(F.col("rank").between(2, 5)).select("cusip").collect()
     ids = ["7Q4M2RAK3"] + [r["cusip"] for r in ranked]
@@ -457,7 +474,7 @@ def extreme_trades(trades: DataFrame, metric: str, key: Sequence[str]) -> DataFr
 
 def bond_extreme_trades(spark: SparkSession, root: str) -> DataFrame:
     """Highest- and lowest-priced trade versions."""
-    ex = extreme_trades(load_trades(spark, root), "dollar_price", list(TRADE_KEY))
+    ex = extreme_trades(load_trades(spark, root, ("cusip", "trade_date", "dollar_price")), "dollar_price", list(TRADE_KEY))
     return ex.select("which", "rtrs_control_number", "version_number", "cusip", "trade_date", "dollar_price")
 
 
@@ -482,7 +499,7 @@ def similar_series(series: DataFrame, target: str, n: int = 10, min_overlap: flo
 
 def bond_similar_series(spark: SparkSession, root: str) -> DataFrame:
     """The ten bonds whose daily dealer prices track bond 7Q4M2RAK3 most closely, with details."""
-    trades = load_trades(spark, root)
+    trades = load_trades(spark, root, ACTIVITY_COLUMNS)
     top = similar_series(dealer_price_series(trades), "7Q4M2RAK3", 10, 0.25, 100)
     details = trades.join(F.broadcast(top.select("cusip")), "cusip", "left_semi").groupBy("cusip").agg(
         F.min("security_description").alias("security_description"),
