@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.temporal import parse_date, time_of_day_micros
@@ -123,10 +123,11 @@ def load_trade_table(raw: DataFrame, table_root: str, max_bad: int = 1000) -> Da
 
     Rejected rows go to a quarantine table with their reason. The load fails before
     publishing anything when more than ``max_bad`` rows carry a date or time that is present
-    but does not parse, or when a year seen in the input keeps no rows. Publishing is a
-    manifest swap, so a failed load leaves the previous table intact, and rerunning on the
-    same files reproduces the same content. Typed and per-security statistics views are
-    published over the result.
+    but does not parse, or when a year seen in the input keeps no rows. The checks are
+    observed while the quarantine and the trades are written to fresh folders, so they cost
+    no extra scan; only when they pass are both published (a manifest swap), so a failed
+    load leaves the previous table intact, and rerunning on the same files reproduces the
+    same content. Typed and per-security statistics views are published over the result.
     """
     spark = raw.sparkSession
     screened = screen_trades(raw)
@@ -135,23 +136,27 @@ def load_trade_table(raw: DataFrame, table_root: str, max_bad: int = 1000) -> Da
         malformed = malformed | (F.trim(c) != "") & parse_date(c, DATE_FORMATS).isNull()
     for c in TIME_COLUMNS:
         malformed = malformed | (F.trim(c) != "") & time_of_day_micros(c).isNull()
-    summary = screened.agg(
-        F.count_if(F.col("reject").isNotNull()).alias("rejected"),
-        F.count_if(F.col("reject").isNull() & malformed).alias("malformed"),
-        F.collect_set(F.when(F.col("year").between(*YEAR_RANGE), F.col("year"))).alias("input_years"),
-        F.collect_set(F.when(F.col("reject").isNull(), F.col("year"))).alias("kept_years"),
-    ).first()
-    if summary["malformed"] > max_bad:
-        raise RuntimeError(f"{summary['malformed']} malformed rows exceed the budget of {max_bad}")
-    missing = sorted(set(summary["input_years"]) - set(summary["kept_years"]))
-    if not summary["kept_years"] or missing:
-        raise RuntimeError(f"no rows kept for years {missing or 'any'}")
 
-    rejects = screened.filter(F.col("reject").isNotNull()).drop("_file", "_pos")
-    versioned.write_table(rejects, f"{table_root}/quarantine", "overwrite")
-    kept = kept_trades(raw)
-    versioned.write_table(kept, f"{table_root}/trades", "overwrite", partition_by=["year"],
-                          cluster_by=["cusip", "trade_date", "time_of_trade"])
+    rejected_seen = Observation("rejected trades")
+    rejects = screened.filter(F.col("reject").isNotNull()).drop("_file", "_pos").observe(
+        rejected_seen, F.collect_set(F.when(F.col("year").between(*YEAR_RANGE), F.col("year"))).alias("years"))
+    accepted_seen = Observation("accepted trades")
+    accepted = screened.filter(F.col("reject").isNull()).drop("reject").observe(
+        accepted_seen, F.count_if(malformed).alias("malformed"), F.collect_set("year").alias("years"))
+    kept = type_trades(dedup_keep_first(accepted, TRADE_KEY, ["source_file", "_file", "_pos"]).drop("_file", "_pos"))
+
+    quarantine = versioned.stage(rejects, f"{table_root}/quarantine")
+    trades = versioned.stage(kept, f"{table_root}/trades", partition_by=["year"],
+                             cluster_by=["cusip", "trade_date", "time_of_trade"])
+    bad = accepted_seen.get["malformed"]
+    if bad > max_bad:
+        raise RuntimeError(f"{bad} malformed rows exceed the budget of {max_bad}")
+    kept_years = set(accepted_seen.get["years"])
+    missing = sorted(set(rejected_seen.get["years"]) - kept_years)
+    if not kept_years or missing:
+        raise RuntimeError(f"no rows kept for years {missing or 'any'}")
+    versioned.publish(spark, f"{table_root}/quarantine", quarantine, rejects.schema)
+    versioned.publish(spark, f"{table_root}/trades", trades, kept.schema)
     table = versioned.read_current(spark, f"{table_root}/trades")
     table.createOrReplaceTempView("bond_trades_typed")
     activity_stats(table).createOrReplaceTempView("bond_cusip_statistics")
