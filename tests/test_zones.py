@@ -21,6 +21,10 @@ def test_wkt_export_matches_reference_sql(spark, sf001, duck, same_rows):
     same_rows(zones.geometry_export(spark, sf001), duck(sf001).execute(zones_sql.GEOMETRY_EXPORT_SQL).fetchall())
 
 
+def test_region_filter_matches_reference_sql(spark, sf001, duck, same_rows):
+    same_rows(zones.region_filter(spark, sf001), duck(sf001).execute(zones_sql.REGION_FILTER_SQL).fetchall())
+
+
 def test_region_filter_inside_matches_reference_sql(spark, sf001, duck, same_rows):
     got = zones.region_filter(spark, sf001).filter(F.col("mode") == "inside")
     same_rows(got, duck(sf001).execute(zones_sql.REGION_FILTER_INSIDE_SQL).fetchall())
