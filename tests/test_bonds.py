@@ -137,3 +137,18 @@ def test_empty_table_round_trip(spark, tmp_path):
     versioned.write_table(empty, str(tmp_path / "e"), partition_by=["year"])
     back = versioned.read_current(spark, str(tmp_path / "e"))
     assert back.count() == 0 and set(back.columns) == {"k", "year"}
+
+
+def test_partitions_with_null_and_escaped_values_round_trip(spark, tmp_path):
+    from civicflow.sinks import versioned
+
+    root = str(tmp_path / "odd")
+    rows = [(1, "a b"), (2, None), (3, "x%y"), (4, "p/q"), (5, "a b")]
+    versioned.write_table(spark.createDataFrame(rows, "v int, k string"), root, partition_by=["k"])
+    assert len(versioned.manifest(spark, root)) == 4
+    back = versioned.read_current(spark, root).select("v", "k").collect()
+    assert sorted(map(tuple, back)) == rows[:4] + [(5, "a b")]
+    swap = spark.createDataFrame([(6, None)], "v int, k string")
+    versioned.replace_partitions(swap, root, ["k"])
+    after = versioned.read_current(spark, root).select("v", "k").collect()
+    assert sorted(map(tuple, after), key=lambda r: r[0]) == [(1, "a b"), (3, "x%y"), (4, "p/q"), (5, "a b"), (6, None)]
