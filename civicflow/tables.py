@@ -31,7 +31,9 @@ def spread(df: DataFrame) -> DataFrame:
     A small table stored as one file is scanned by one task, and all row-level parsing
     before the first shuffle would run there. Such inputs are spread round-robin; inputs
     that already have at least as many splits as cores (every large input) are left as
-    scanned, so no extra shuffle is added at scale.
+    scanned, so no extra shuffle is added at scale. Deterministic filters that the
+    optimizer pushes below the exchange still run in the scan task; projections after
+    it run spread.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
