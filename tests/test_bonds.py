@@ -152,3 +152,18 @@ def test_partitions_with_null_and_escaped_values_round_trip(spark, tmp_path):
     versioned.replace_partitions(swap, root, ["k"])
     after = versioned.read_current(spark, root).select("v", "k").collect()
     assert sorted(map(tuple, after), key=lambda r: r[0]) == [(1, "a b"), (3, "x%y"), (4, "p/q"), (5, "a b"), (6, None)]
+
+
+def test_uncommitted_manifest_version_is_ignored(spark, tmp_path):
+    import os
+
+    from civicflow.sinks import versioned
+
+    root = str(tmp_path / "v")
+    versioned.write_table(spark.createDataFrame([(1,)], "v int"), root)
+    versioned.write_table(spark.createDataFrame([(2,), (3,)], "v int"), root)
+    # a later version folder with no committed file, as a writer that died mid-commit leaves it
+    os.makedirs(os.path.join(root, versioned.MANIFEST, "version=9", "_temporary"))
+    assert sorted(r.v for r in versioned.read_current(spark, root).collect()) == [2, 3]
+    versioned.write_table(spark.createDataFrame([(4,)], "v int"), root, mode="append")
+    assert sorted(r.v for r in versioned.read_current(spark, root).collect()) == [2, 3, 4]
