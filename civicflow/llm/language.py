@@ -78,7 +78,7 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return windows, np.repeat(np.arange(len(texts)), counts)
 
 
-def train(texts: list[bytes], labels: list[str], steps: int = 1500, batch: int = 64, seed: int = 7) -> ByteNetwork:
+def train(texts: list[bytes], labels: list[str], steps: int = 1000, batch: int = 64, seed: int = 7) -> ByteNetwork:
     """Fit the network with Adam. Some windows are shortened, so short texts are known too."""
     network = ByteNetwork(sorted(set(labels)), seed)
     if not texts:

@@ -38,7 +38,7 @@ def sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: SparseRows, target: np.ndarray, sparsity: float = 1e-4, steps: int = 300
+    rows: SparseRows, target: np.ndarray, sparsity: float = 1e-4, steps: int = 150
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the features and of the dense columns, by accelerated proximal steps.
 

@@ -58,28 +58,34 @@ class ToxicityChain:
         return found
 
 
-def fit_chain(texts: list[np.ndarray], labels: np.ndarray, least_rows: int = 3, features: int = 20_000) -> tuple:
+def find_sorted(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places in ``keys`` (sorted) of those ``values`` that are there."""
+    at = np.searchsorted(keys, values)
+    at[at == len(keys)] = 0
+    return at[keys[at] == values] if len(keys) else at[:0]
+
+
+def fit_chain(texts: list[np.ndarray], labels: np.ndarray, least_rows: int = 3, features: int = 4000) -> tuple:
     """Fit a chain on feature sets and 0/1 labels (a column per category).
 
     Features in fewer than ``least_rows`` rows are left out, and of the others those that differ least
     between the classes, down to ``features``. Returns what ``ToxicityChain`` takes.
     """
-    keys, index = np.unique(np.concatenate([*texts, np.zeros(0, np.int64)]), return_inverse=True)
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    seen = np.bincount(index, minlength=len(keys))
+    every = np.concatenate([*texts, np.zeros(0, np.uint32)])
+    every.sort()
+    first = np.flatnonzero(np.diff(every, prepend=-1) != 0) if len(every) else np.zeros(0, np.int64)
+    keys, seen = every[first], np.diff(first, append=len(every))
+    keys, seen = keys[seen >= least_rows], seen[seen >= least_rows]
+    del every, first
+    rows = [find_sorted(keys, t) for t in texts]
     gap = np.zeros(len(keys))
     for column in labels.T:
-        inside = np.bincount(index, column[row], len(keys))
-        expected = seen * column.mean() if len(column) else seen
-        gap = np.maximum(gap, (inside - expected) ** 2 / np.maximum(expected, 0.1))
-    gap[seen < least_rows] = -1
+        inside = np.zeros(len(keys))
+        for own, value in zip(rows, column, strict=True):
+            inside[own] += value
+        gap = np.maximum(gap, (inside - seen * column.mean()) ** 2 / np.maximum(seen * column.mean(), 0.1))
     kept = np.sort(np.argsort(-gap, kind="stable")[:features])
-    kept = kept[gap[kept] >= 0]
-    number = np.full(len(keys), -1)
-    number[kept] = np.arange(len(kept))
-    starts = np.cumsum([0, *(len(t) for t in texts)])
-    numbered = [number[index[a:b]] for a, b in zip(starts[:-1], starts[1:], strict=True)]
-    rows = SparseRows([n[n >= 0] for n in numbered], len(kept))
+    rows = SparseRows([find_sorted(kept, r) for r in rows], len(kept))
     fold = np.arange(len(texts)) % FOLDS
     weights, links, before = np.zeros((len(kept), labels.shape[1])), [], np.zeros((len(texts), 0))
     for k, target in enumerate(labels.T):
@@ -100,7 +106,7 @@ def fit_chain(texts: list[np.ndarray], labels: np.ndarray, least_rows: int = 3,
 def loaded(content: tuple) -> ToxicityChain:
     """One chain per worker process and training."""
     keys, weights, links = content
-    keys = np.frombuffer(keys, np.int64)
+    keys = np.frombuffer(keys, np.uint32)
     return ToxicityChain(keys, np.frombuffer(weights).reshape(len(keys), -1), [np.frombuffer(x) for x in links])
 
 
@@ -120,12 +126,13 @@ def training_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            packed = [np.array(sorted(text_features(t)), np.int64).tobytes() for t in utf8(batch["text"])]
+            packed = [np.array(sorted(text_features(t)), np.uint32).tobytes() for t in utf8(batch["text"])]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(packed, pa.binary())], [*categories, "features"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").select("text", *categories)
-    found = sorted(rows.mapInArrow(run, f"{names}, features binary").collect(), key=lambda r: zlib.crc32(r["features"]))
-    return ([np.frombuffer(r["features"], np.int64) for r in found],
+    found = rows.mapInArrow(run, f"{names}, features binary").toArrow().to_pylist()
+    found.sort(key=lambda r: zlib.crc32(r["features"]))
+    return ([np.frombuffer(r["features"], np.uint32) for r in found],
             np.array([[r[c] for c in categories] for r in found], float).reshape(len(found), len(categories)))
 
 
@@ -133,7 +140,7 @@ def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
-    per_class: int = 4000,
+    per_class: int = 3000,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Probabilities of every category for every whole ``text`` of ``docs``.
