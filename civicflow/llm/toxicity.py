@@ -71,9 +71,12 @@ def fit_chain(texts: list[np.ndarray], labels: np.ndarray, least_rows: int = 3,
     Features in fewer than ``least_rows`` rows are left out, and of the others those that differ least
     between the classes, down to ``features``. Returns what ``ToxicityChain`` takes.
     """
-    every = np.concatenate([*texts, np.zeros(0, np.uint32)])
+    if not texts:
+        count = labels.shape[1]
+        return np.zeros(0, np.uint32), np.zeros((0, count)), [np.zeros(1 + k) for k in range(count)]
+    every = np.concatenate(texts)
     every.sort()
-    first = np.flatnonzero(np.diff(every, prepend=-1) != 0) if len(every) else np.zeros(0, np.int64)
+    first = np.flatnonzero(np.diff(every, prepend=-1))
     keys, seen = every[first], np.diff(first, append=len(every))
     keys, seen = keys[seen >= least_rows], seen[seen >= least_rows]
     del every, first
@@ -107,7 +110,7 @@ def loaded(content: tuple) -> ToxicityChain:
     """One chain per worker process and training."""
     keys, weights, links = content
     keys = np.frombuffer(keys, np.uint32)
-    return ToxicityChain(keys, np.frombuffer(weights).reshape(len(keys), -1), [np.frombuffer(x) for x in links])
+    return ToxicityChain(keys, np.frombuffer(weights).reshape(len(keys), len(links)), [np.frombuffer(x) for x in links])
 
 
 def training_rows(
