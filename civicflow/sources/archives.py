@@ -23,7 +23,7 @@ BATCH_ROWS = 10_000
 SKIPPED_PARTS = ("__MACOSX/",)
 
 
-def _members(archive: zipfile.ZipFile, glob: str, prefix: str = "") -> Iterator[tuple[str, bytes | None, zipfile.ZipFile]]:
+def _members(archive: zipfile.ZipFile, glob: str, prefix: str = "") -> Iterator[tuple[str, zipfile.ZipInfo, zipfile.ZipFile]]:
     for info in archive.infolist():
         name = info.filename
         if info.is_dir() or any(part in name for part in SKIPPED_PARTS) or name.split("/")[-1].startswith("._"):
@@ -32,17 +32,17 @@ def _members(archive: zipfile.ZipFile, glob: str, prefix: str = "") -> Iterator[
             with zipfile.ZipFile(io.BytesIO(archive.read(name))) as inner:
                 yield from _members(inner, glob, prefix + name + "!")
         elif fnmatch.fnmatch(name.split("/")[-1].lower(), glob.lower()):
-            yield prefix + name, None, archive
+            yield prefix + name, info, archive
 
 
 def _rows_of_archive(path: str, content: bytes, glob: str, sep: str) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as outer:
-        seen_names: set[str] = set()
-        for member, _, owner in _members(outer, glob):
-            base = member.split("!")[-1].split("/")[-1]
-            if base in seen_names:  # the same file copied into a second folder
+        seen: set[tuple[str, int, int]] = set()
+        for member, info, owner in _members(outer, glob):
+            same = member.split("!")[-1].split("/")[-1], info.file_size, info.CRC
+            if same in seen:  # the same file copied into a second folder
                 continue
-            seen_names.add(base)
+            seen.add(same)
             with owner.open(member.split("!")[-1]) as raw:
                 reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=""), delimiter=sep)
                 header = next(reader, None)
@@ -81,14 +81,15 @@ def scan_zipped_rows(spark: SparkSession, path: str, member_glob: str = "*.csv",
 def rows_to_columns(rows: DataFrame, columns: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Pick ``columns`` from each row by its own header (case-insensitive, after aliases).
 
-    Files with reordered or extra columns line up by name; a column a file lacks is null.
+    Files with reordered or extra columns line up by name; a column that a file or a short row
+    lacks is null.
     """
     aliases = {k.lower(): v.lower() for k, v in (aliases or {}).items()}
     names = F.transform("header", lambda h: F.lower(F.trim(h)))
     if aliases:
         lookup = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
         names = F.transform(names, lambda h: F.coalesce(F.try_element_at(lookup, h), h))
-    m = F.map_from_arrays(names, F.slice("fields", 1, F.size("header")))
+    m = F.map_from_entries(F.arrays_zip(names, F.slice("fields", 1, F.size("header"))))
     return rows.select("archive", "member", "line",
                        *[F.try_element_at(m, F.lit(c.lower())).alias(c) for c in columns])
 

@@ -20,16 +20,18 @@ def _zip(files: dict[str, bytes]) -> bytes:
 
 
 def test_zipped_members_nested_and_reordered(spark, tmp_path):
-    # small made-up fare files: two vintages with reordered headers, a nested archive and OS litter
+    # small made-up fare files: two vintages with reordered headers, a nested archive, an exact copy,
+    # another file of the same name with a short row, and OS litter
     inner = _zip({"q2.csv": b"Origin,Year,Fare\nAAA,2022,10.5\n"})
     outer = _zip({"data/q1.csv": b"year,origin,fare\n2022,BBB,7\n2022,CCC,\n",
-                  "copy/q1.csv": b"year,origin,fare\n2022,BBB,7\n",
+                  "copy/q1.csv": b"year,origin,fare\n2022,BBB,7\n2022,CCC,\n",
+                  "other/q1.csv": b"year,origin,fare\n2023,DDD\n",
                   "__MACOSX/data/._q1.csv": b"junk", "more.zip": inner})
     (tmp_path / "a.zip").write_bytes(outer)
     rows = scan_zipped_rows(spark, str(tmp_path))
     table = rows_to_columns(rows, ["year", "origin", "fare"])
-    got = sorted((r.year, r.origin, r.fare) for r in table.collect())
-    assert got == [("2022", "AAA", "10.5"), ("2022", "BBB", "7"), ("2022", "CCC", "")]
+    got = sorted(((r.year, r.origin, r.fare) for r in table.collect()), key=str)
+    assert got == [("2022", "AAA", "10.5"), ("2022", "BBB", "7"), ("2022", "CCC", ""), ("2023", "DDD", None)]
 
 
 def test_tolerant_scan_budget(spark, tmp_path):
