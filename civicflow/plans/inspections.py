@@ -67,7 +67,7 @@ def build_tables(raw_with_pos: DataFrame) -> dict[str, DataFrame]:
     keyed = kept.join(insp.select("inspection_id", "camis", "inspection_date", "inspection_type"),
                       (kept["camis"] == insp["camis"]) & kept["_date"].eqNullSafe(insp["inspection_date"])
                       & (kept["inspection_type"] == insp["inspection_type"]))
-    violations = keyed.select("inspection_id", "violation_code").distinct()
+    violations = keyed.where("violation_code is not null").select("inspection_id", "violation_code").distinct()
     codes = first_non_null_attributes(kept, "violation_code", ["violation_description", "critical_flag"], ["_file", "_pos"])
     return {"restaurants": restaurants, "inspections": inspections, "violations": violations,
             "violation_codes": codes, "flagged": flagged}

@@ -39,6 +39,7 @@ violations AS (
   SELECT DISTINCT i.inspection_id, k.violation_code
   FROM kept k JOIN inspections i ON i.camis = k.camis AND i.inspection_date IS NOT DISTINCT FROM k.d
                                 AND i.full_type = k.inspection_type
+  WHERE k.violation_code IS NOT NULL
 ),
 codes AS (
   SELECT violation_code,
