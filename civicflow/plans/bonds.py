@@ -378,13 +378,17 @@ def pairwise_correlation(series: DataFrame, universe: DataFrame, min_periods: in
 
     ``series`` is ``(cusip, trade_date, price)``. The cost is quadratic in the universe size
     per date, which is why a universe is required. Pairs are formed by a self-join on date
-    and reduced with partial aggregation; null below ``min_periods`` or for a constant side.
+    and reduced with partial aggregation; null below ``min_periods`` or for a constant side. Pairs
+    without a shared date are there with zero ``shared_days``.
     """
     s = series.join(universe.select("cusip"), "cusip", "left_semi")
     a = s.select(F.col("cusip").alias("cusip_a"), "trade_date", F.col("price").alias("x"))
     b = s.select(F.col("cusip").alias("cusip_b"), "trade_date", F.col("price").alias("y"))
     pairs = a.join(b, "trade_date").filter(F.col("cusip_a") < F.col("cusip_b"))
-    return stats.correlation_by(pairs, ["cusip_a", "cusip_b"], "x", "y", min_periods).withColumnRenamed("n", "shared_days")
+    shared = stats.correlation_by(pairs, ["cusip_a", "cusip_b"], "x", "y", min_periods).withColumnRenamed("n", "shared_days")
+    ids = universe.select("cusip")
+    every = ids.toDF("cusip_a").join(ids.toDF("cusip_b"), F.col("cusip_a") < F.col("cusip_b"))
+    return every.join(shared, ["cusip_a", "cusip_b"], "left").fillna(0, ["shared_days"])
 
 
 def bond_pairwise_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -495,7 +499,7 @@ def similar_series(series: DataFrame, target: str, n: int = 10, min_overlap: flo
     threshold = F.greatest(F.floor(tgt.agg(F.count(F.lit(1))).scalar() * min_overlap), F.lit(min_periods))
     cand = series.filter(F.col("cusip") != target).select("cusip", "trade_date", F.col("price").alias("x"))
     joined = cand.join(F.broadcast(tgt), "trade_date")
-    corr = stats.correlation_by(joined, ["cusip"], "x", "y", 1)
+    corr = cand.select("cusip").distinct().join(stats.correlation_by(joined, ["cusip"], "x", "y", 1), "cusip", "left")
     corr = corr.withColumn("similarity", F.when(F.col("n") >= threshold, F.col("correlation")))
     top = corr.orderBy(F.col("similarity").desc_nulls_last(), F.col("cusip")).limit(n).select("cusip", "similarity")
     me = series.sparkSession.createDataFrame([(target, 1.0)], "cusip string, similarity double")

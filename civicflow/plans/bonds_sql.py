@@ -193,10 +193,11 @@ pairs AS (
   SELECT a.cusip AS cusip_a, b.cusip AS cusip_b, a.price AS x, b.price AS y
   FROM s a JOIN s b ON a.trade_date = b.trade_date AND a.cusip < b.cusip
 )
-SELECT cusip_a, cusip_b, count(*) AS shared_days,
-       CASE WHEN count(*) >= 50 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+SELECT a.cusip AS cusip_a, b.cusip AS cusip_b, count(x) AS shared_days,
+       CASE WHEN count(x) >= 50 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
             THEN greatest(least(covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)), 1.0), -1.0) END AS correlation
-FROM pairs GROUP BY 1, 2
+FROM universe a JOIN universe b ON a.cusip < b.cusip
+LEFT JOIN pairs p ON p.cusip_a = a.cusip AND p.cusip_b = b.cusip GROUP BY 1, 2
 """
 
 BOND_SECURITY_LOOKUP_SQL = f"""
@@ -285,9 +286,9 @@ s AS (
 tgt AS (SELECT trade_date, price AS y FROM s WHERE cusip = '7Q4M2RAK3'),
 thr AS (SELECT greatest(CAST(floor(count(*) * 0.25) AS BIGINT), 100) AS t FROM tgt),
 c AS (
-  SELECT s.cusip, count(*) AS n, covar_samp(s.price, tgt.y) AS cov,
-         stddev_samp(s.price) AS sx, stddev_samp(tgt.y) AS sy
-  FROM s JOIN tgt USING (trade_date) WHERE s.cusip <> '7Q4M2RAK3' GROUP BY s.cusip
+  SELECT s.cusip, count(tgt.y) AS n, covar_samp(s.price, tgt.y) AS cov,
+         stddev_samp(s.price) FILTER (WHERE tgt.y IS NOT NULL) AS sx, stddev_samp(tgt.y) AS sy
+  FROM s LEFT JOIN tgt USING (trade_date) WHERE s.cusip <> '7Q4M2RAK3' GROUP BY s.cusip
 ),
 sim AS (
   SELECT cusip, CASE WHEN n >= (SELECT t FROM thr) AND sx > 0 AND sy > 0
