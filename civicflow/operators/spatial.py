@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from civicflow.functions import geometry as geo
 
-# Zones are broadcast to the join only when their total vertex count is below this bound;
-# above it the same join runs as a shuffle join on the grid cell.
-BROADCAST_VERTEX_LIMIT = 2_000_000
 PREDICATES = ("within", "intersects")
 
 
@@ -47,16 +44,13 @@ def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str, y: str, p
     ``within`` excludes the boundary (a point on an edge or in a hole does not match);
     ``intersects`` includes the boundary. With ``how='left'`` every point appears, with null
     zone columns when nothing matches; a point inside several zones gives several rows.
-    Points with a null coordinate never match. The zone side is broadcast only when its
-    total vertex count is below :data:`BROADCAST_VERTEX_LIMIT`.
+    Points with a null coordinate never match. Spark chooses the join by the size of the
+    zone side.
     """
     if predicate not in PREDICATES:
         raise ValueError(f"predicate must be one of {PREDICATES}")
     cell = cell or choose_cell_size(zones, geometry)
     cells = zone_cells(zones, cell, geometry)
-    vertex_count = zones.select(F.size(geo.vertices(F.col(geometry))).alias("n")).agg(F.sum("n")).first()[0] or 0
-    if vertex_count <= BROADCAST_VERTEX_LIMIT:
-        cells = F.broadcast(cells)
     pts = points.withColumn("_px", F.floor(F.col(x) / cell).cast("long")).withColumn("_py", F.floor(F.col(y) / cell).cast("long"))
     px, py = pts[x], pts[y]
     g = cells[geometry]
@@ -97,7 +91,7 @@ def geometry_intersects_polygon(geometry, region: list[tuple[float, float]]) ->
 
     True when an edge of one crosses or touches an edge of the other, when a vertex of the
     region lies inside or on the geometry (the region inside a zone), or when a vertex of
-    the geometry lies inside the region (a zone inside the region). A region that lies
+    any of its parts lies inside the region (a part inside the region). A region that lies
     wholly in a hole touches nothing.
     """
     g = F.col(geometry) if isinstance(geometry, str) else geometry
@@ -108,8 +102,8 @@ def geometry_intersects_polygon(geometry, region: list[tuple[float, float]]) ->
     edge_hit = F.exists(rings, lambda r: F.exists(geo.ring_edges(r), lambda e: F.exists(region_edges, lambda f: _segments_intersect(e, f))))
     rx, ry = region[0]
     region_in_zone = geo.point_intersects(g, F.lit(float(rx)), F.lit(float(ry)))
-    first_vertex = F.element_at(F.element_at(F.element_at(g, 1), 1), 1)
-    zone_in_region = geo.point_intersects(region_geom, first_vertex["x"], first_vertex["y"])
+    first_vertices = F.transform(g, lambda part: F.get(F.get(part, F.lit(0)), F.lit(0)))
+    zone_in_region = F.exists(first_vertices, lambda v: geo.point_intersects(region_geom, v["x"], v["y"]))
     return edge_hit | region_in_zone | zone_in_region
 
 
