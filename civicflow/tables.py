@@ -25,25 +25,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on inputs that arrive as fewer scan splits than the session has cores.
-
-    A small table stored as one file is scanned by one task, and all row-level parsing
-    before the first shuffle would run there. Such inputs are spread round-robin; inputs
-    that already have at least as many splits as cores (every large input) are left as
-    scanned, so no extra shuffle is added at scale. Deterministic filters that the
-    optimizer pushes below the exchange still run in the scan task; projections after
-    it run spread.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed table by name."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_with_position(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,8 +37,8 @@ def read_with_position(spark: SparkSession, root: str, name: str) -> DataFrame:
     file and does not depend on how Spark splits or schedules the scan.
     """
     df = spark.read.parquet(table_path(root, name))
-    return spread(df.select(
+    return df.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_pos"),
-    ))
+    )
