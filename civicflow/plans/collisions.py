@@ -105,24 +105,31 @@ def collision_issue_report(spark: SparkSession, root: str) -> DataFrame:
         "ids", "collisions")
 
 
-def issues_by_week(raw: DataFrame) -> DataFrame:
-    """Ids with any issue per crash week (labelled by its Sunday)."""
-    issues = id_issues(raw)
-    any_issue = F.greatest(*[F.col(i).cast("int") for i in ISSUES]) == 1
-    flagged = issues.filter(any_issue).select("collision_id")
-    dated = raw.select("collision_id", parse_date("crash_date", ["M/d/yyyy"]).alias("d")).filter(F.col("d").isNotNull())
-    return dated.join(flagged, "collision_id", "left_semi").groupBy(week_ending_sunday("d").alias("week_ending")).agg(
-        F.count_distinct("collision_id").alias("collisions_with_issues"))
+def collision_issue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows with each kind of issue per week (Monday to Sunday) and month, the worst one marked.
 
-
-def worst_issue_month(raw: DataFrame) -> DataFrame:
-    """The crash month with the most ids having any issue."""
-    issues = id_issues(raw)
-    any_issue = F.greatest(*[F.col(i).cast("int") for i in ISSUES]) == 1
-    dated = raw.select("collision_id", F.trunc(parse_date("crash_date", ["M/d/yyyy"]), "month").alias("month"))
-    per_month = dated.filter(F.col("month").isNotNull()).join(issues.filter(any_issue), "collision_id", "left_semi").groupBy(
-        "month").agg(F.count_distinct("collision_id").alias("collisions_with_issues"))
-    return per_month.orderBy(F.col("collisions_with_issues").desc(), "month").limit(1)
+    Periods run from the first to the last with an issue; those without any in between have zeros.
+    """
+    raw = raw_collisions(spark, root)
+    dated = raw.select("collision_id", parse_date("crash_date", ["M/d/yyyy"]).alias("d")).where("d is not null")
+    ends = F.array(
+        F.struct(F.lit("week").alias("period"), week_ending_sunday("d").alias("period_end")),
+        F.struct(F.lit("month").alias("period"), F.last_day("d").alias("period_end")))
+    rows = dated.join(id_issues(raw), "collision_id").select(*ISSUES, F.inline(ends))
+    counts = rows.groupBy("period", "period_end").agg(
+        *(F.count_if(F.col(i)).alias(i) for i in ISSUES),
+        F.count_if(F.greatest(*ISSUES)).alias("any_issue")).where("any_issue > 0")
+    earliest = -F.unix_date("period_end")
+    span = counts.groupBy("period").agg(
+        F.min("period_end").alias("first"), F.max("period_end").alias("last"),
+        F.max_by("period_end", F.struct("any_issue", earliest)).alias("worst_end"))
+    weeks = F.expr("sequence(first, last, interval 7 days)")
+    months = F.expr("transform(sequence(trunc(first, 'month'), last, interval 1 month), m -> last_day(m))")
+    every = span.select(
+        "period", "worst_end", F.explode(F.when(F.col("period") == "week", weeks).otherwise(months)).alias("period_end"))
+    return every.join(counts, ["period", "period_end"], "left").fillna(0, [*ISSUES, "any_issue"]).select(
+        "period", "period_end", "injured", "killed", "no_vehicle", "slot_gap", "repeated_key", "any_issue",
+        (F.col("period_end") == F.col("worst_end")).alias("worst"))
 
 
 def collision_crosstab(spark: SparkSession, root: str) -> DataFrame:
