@@ -27,9 +27,8 @@ PASS_BYTES = 8 << 20
 class Items:
     """Items as word numbers, with all their runs of ``seed`` words.
 
-    Words that no item has are number 0 and equal nothing. An item shorter than ``seed`` words is
-    found only where a document holds its words in a row, so it is a seed itself if ``seed`` is
-    lowered; items without words have no seeds.
+    Words that no item has are number 0 and equal nothing. Items of fewer than ``seed`` words have no
+    seeds, so they are never found.
     """
 
     def __init__(self, texts: list[tuple[object, bytes]], seed: int) -> None:
