@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.numeric import to_long
 from civicflow.functions.temporal import clock_elapsed_seconds
+from civicflow.session import new_run_dir
+from civicflow.sinks import versioned
 from civicflow.tables import read_table
 
 REGULATION_S = 2880
@@ -41,25 +43,30 @@ def cs(c: Column) -> Column:
 # ---------------------------------------------------------------------------------------------
 
 def final_series_games(log: DataFrame) -> DataFrame:
-    """One row per finals game of each (league, season): champion, opponent, home side, result."""
-    g = log.select(
-        F.substring("game_id", 1, 2).alias("league"), "season_id", "game_id", F.to_date("game_date").alias("game_date"),
-        "team_id", "team_abbreviation", "matchup", "wl",
-    )
+    """One row per finals game of each (league, season): champion, opponent, home side, result.
+
+    A game's rows are its two teams, so games are gathered first; the last game of the season
+    then names the finalists for all others in one window.
+    """
     season = ["league", "season_id"]
-    last = g.groupBy(*season).agg(F.max(F.struct("game_date", "game_id")).alias("_last")).select(
-        *season, F.col("_last.game_id").alias("last_game"))
-    finalists = g.join(last, season).filter(F.col("game_id") == F.col("last_game")).select(
-        *season, "team_id", (F.col("wl") == "W").alias("is_champion"))
-    with_finalists = g.join(finalists, season + ["team_id"])
-    finals = with_finalists.groupBy(*season, "game_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
-    rows = with_finalists.join(finals.select(*season, "game_id"), season + ["game_id"])
-    champ = rows.filter("is_champion").select(
-        *season, "game_id", "game_date", F.col("team_abbreviation").alias("champion"),
-        F.col("matchup").contains("vs.").alias("champion_is_home"), (F.col("wl") == "W").alias("champion_won"))
-    opp = rows.filter(~F.col("is_champion")).select(*season, "game_id", F.col("team_abbreviation").alias("opponent"))
-    return champ.join(opp, season + ["game_id"]).select(
-        "league", "season_id", "game_id", "game_date", "champion", "opponent", "champion_is_home", "champion_won")
+    team = F.struct("team_id", "team_abbreviation", "matchup", "wl")
+    played = log.groupBy(
+        F.substring("game_id", 1, 2).alias("league"), "season_id", "game_id", F.to_date("game_date").alias("game_date"),
+    ).agg(F.collect_list(team).alias("teams"))
+    last = F.max_by("teams", F.struct("game_date", "game_id")).over(Window.partitionBy(*season))
+    won = played.withColumns({
+        "_winner": F.get(F.filter(last, lambda t: t["wl"] == "W"), F.lit(0))["team_id"],
+        "_loser": F.get(F.filter(last, lambda t: t["wl"] != "W"), F.lit(0))["team_id"],
+    })
+    sides = won.withColumns({
+        "_champion": F.get(F.filter("teams", lambda t: t["team_id"] == F.col("_winner")), F.lit(0)),
+        "_opponent": F.get(F.filter("teams", lambda t: t["team_id"] == F.col("_loser")), F.lit(0)),
+    }).filter(F.col("_champion").isNotNull() & F.col("_opponent").isNotNull())
+    return sides.select(
+        *season, "game_id", "game_date",
+        F.col("_champion.team_abbreviation").alias("champion"), F.col("_opponent.team_abbreviation").alias("opponent"),
+        F.col("_champion.matchup").contains("vs.").alias("champion_is_home"),
+        (F.col("_champion.wl") == "W").alias("champion_won"))
 
 
 def final_series(spark: SparkSession, root: str) -> DataFrame:
@@ -101,15 +108,29 @@ def scoring_events(plays: DataFrame) -> DataFrame:
         (F.col("home_score") - F.col("away_score")).alias("margin"), "game_length")
 
 
-def game_lengths(plays: DataFrame) -> DataFrame:
-    """Length of every game with a readable clock (largest elapsed time)."""
-    e = plays.select("game_id", clock_elapsed_seconds("period", "clock").alias("elapsed"))
-    return e.groupBy("game_id").agg(F.max("elapsed").alias("game_length")).filter(F.col("game_length").isNotNull())
+def events_of(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring events of the landed play-by-play rows."""
+    return scoring_events(read_table(spark, root, "game_plays"))
+
+
+def write_game_tables(plays: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write the scoring events and, from them, two tables for every game and window length.
+
+    ``lead_times`` has the seconds the home team led, trailed and was tied in each game,
+    ``window_shares`` the rolling-window shares by window length and playoff round.
+    """
+    spark = plays.sparkSession
+    versioned.write_table(scoring_events(plays), f"{target}/scoring_events")
+    events = versioned.read_current(spark, f"{target}/scoring_events")
+    versioned.write_table(time_in_state(events), f"{target}/lead_times")
+    versioned.write_table(window_shares(events), f"{target}/window_shares")
+    return {name: versioned.read_current(spark, f"{target}/{name}")
+            for name in ("scoring_events", "lead_times", "window_shares")}
 
 
 def game_timelines(spark: SparkSession, root: str) -> DataFrame:
-    """Per-game scoring events from play-by-play rows."""
-    return scoring_events(read_table(spark, root, "game_plays"))
+    """Write the game tables and return the scoring events."""
+    return write_game_tables(read_table(spark, root, "game_plays"), new_run_dir(spark, "games"))["scoring_events"]
 
 
 def margin_steps(events: DataFrame) -> DataFrame:
@@ -120,35 +141,43 @@ def margin_steps(events: DataFrame) -> DataFrame:
     return per_t.select("game_id", "t_cs", F.sum("_d").over(w).alias("m"), F.sum("_n").over(w).alias("events"))
 
 
-def time_in_state(steps: DataFrame, lengths: DataFrame, sign: Column | None = None) -> DataFrame:
-    """Seconds with the margin above, below and at 0 over ``[0, game_length)``, per game.
+def held_margins(events: DataFrame) -> DataFrame:
+    """Events with the home margin ``m`` from their time on and for how long it is ``held``.
 
-    ``sign`` (per game, +1 or -1) flips the view to the other team. The margin is 0 before
-    the first step, each step holds until the next, the last until the game's end.
+    Of events at one time all have the margin after the last of them, and only one holds it.
     """
-    start = lengths.select("game_id", F.lit(0).cast("long").alias("t_cs"), F.lit(0).cast("long").alias("m"), F.lit(0).alias("_first"))
-    st = steps.select("game_id", "t_cs", "m", F.lit(1).alias("_first"))
-    u = start.unionByName(st).join(lengths.withColumn("T", cs(F.col("game_length"))), "game_id")
-    w = Window.partitionBy("game_id").orderBy("t_cs", "_first")
-    u = u.withColumn("_next", F.coalesce(F.lead("t_cs").over(w), F.col("T")))
-    u = u.withColumn("_len", F.least(F.col("_next"), F.col("T")) - F.col("t_cs")).filter(F.col("_len") > 0)
-    m = F.col("m") * (sign if sign is not None else F.lit(1))
-    return u.groupBy("game_id").agg(
-        (F.sum(F.when(m > 0, F.col("_len")).otherwise(0)) / 100).alias("lead_s"),
-        (F.sum(F.when(m < 0, F.col("_len")).otherwise(0)) / 100).alias("trail_s"),
-        (F.sum(F.when(m == 0, F.col("_len")).otherwise(0)) / 100).alias("tie_s"),
-    )
+    w = Window.partitionBy("game_id").orderBy("t_cs")
+    timed = events.withColumn("t_cs", cs(F.col("elapsed")))
+    return timed.withColumns({
+        "m": F.sum(F.col("home_points") - F.col("away_points")).over(w.rangeBetween(Window.unboundedPreceding, 0)),
+        "held": F.coalesce(F.lead("t_cs").over(w), cs(F.col("game_length"))) - F.col("t_cs"),
+    })
+
+
+def state_seconds(m: Column) -> list[Column]:
+    """Aggregates over held margins: seconds with ``m`` above, below and at 0.
+
+    The margin is 0 before a game's first event.
+    """
+    held = lambda state: F.sum(F.when(state, F.col("held")).otherwise(0))
+    return [(held(m > 0) / 100).alias("lead_s"), (held(m < 0) / 100).alias("trail_s"),
+            ((held(m == 0) + F.min("t_cs")) / 100).alias("tie_s")]
+
+
+def time_in_state(events: DataFrame) -> DataFrame:
+    """Seconds that the home team led, trailed and was tied, per game."""
+    return held_margins(events).filter("game_length > 0").groupBy("game_id").agg(*state_seconds(F.col("m")))
 
 
 def lead_split(finals: DataFrame, events: DataFrame) -> DataFrame:
     """Champion lead, trail and tie seconds and final score for each finals game."""
-    lengths = events.select("game_id", "game_length").distinct().join(finals.select("game_id", "champion_is_home"), "game_id")
-    sign = F.when(F.col("champion_is_home"), F.lit(1)).otherwise(F.lit(-1))
-    steps = margin_steps(events.join(finals.select("game_id"), "game_id", "left_semi"))
-    split = time_in_state(steps, lengths, sign)
-    last = events.groupBy("game_id").agg(F.max(F.struct("elapsed", "action_number", "home_score", "away_score")).alias("l"))
-    out = split.join(lengths, "game_id").join(last, "game_id")
+    rows = held_margins(events.join(finals.select("game_id", "champion_is_home"), "game_id")).filter("game_length > 0")
     home = F.col("champion_is_home")
+    out = rows.groupBy("game_id", "champion_is_home").agg(
+        F.max("game_length").alias("game_length"),
+        *state_seconds(F.when(home, F.col("m")).otherwise(-F.col("m"))),
+        F.max(F.struct("elapsed", "action_number", "home_score", "away_score")).alias("l"),
+    )
     return out.select(
         "game_id", "game_length", "lead_s", "trail_s", "tie_s",
         F.when(home, F.col("l.home_score")).otherwise(F.col("l.away_score")).cast("int").alias("champion_points"),
@@ -158,7 +187,7 @@ def lead_split(finals: DataFrame, events: DataFrame) -> DataFrame:
 
 def lead_time_split(spark: SparkSession, root: str) -> DataFrame:
     """Seconds the champion led, trailed and was tied in each finals game."""
-    return lead_split(final_series(spark, root), game_timelines(spark, root))
+    return lead_split(final_series(spark, root), events_of(spark, root))
 
 
 def series_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -181,10 +210,15 @@ def series_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_extremes(spark: SparkSession, root: str) -> DataFrame:
     """The finals games with the largest and smallest share of time led by the champion."""
-    s = lead_time_split(spark, root).select("game_id", (F.col("lead_s") / F.col("game_length")).alias("lead_share"))
-    hi = s.orderBy(F.col("lead_share").desc(), "game_id").limit(1).withColumn("which", F.lit("max"))
-    lo = s.orderBy(F.col("lead_share").asc(), "game_id").limit(1).withColumn("which", F.lit("min"))
-    return hi.unionByName(lo).select("which", "game_id", "lead_share")
+    share = F.col("lead_s") / F.col("game_length")
+    ends = lead_time_split(spark, root).agg(
+        F.min(F.struct((-share).alias("order"), "game_id", share.alias("lead_share"))).alias("max"),
+        F.min(F.struct(share.alias("order"), "game_id", share.alias("lead_share"))).alias("min"),
+    )
+    rows = ends.select(F.inline(F.array(*(
+        F.struct(F.lit(which).alias("which"), F.col(f"{which}.game_id").alias("game_id"),
+                 F.col(f"{which}.lead_share").alias("lead_share")) for which in ("max", "min")))))
+    return rows.filter(F.col("game_id").isNotNull())
 
 
 # ---------------------------------------------------------------------------------------------
@@ -227,7 +261,7 @@ def rolling_sign_measure(events: DataFrame, lengths: DataFrame, window_cs: Colum
 
 def rolling_sign_share(spark: SparkSession, root: str) -> DataFrame:
     """Exact win, tie and loss measure of 4-minute window starts in every game."""
-    events = game_timelines(spark, root)
+    events = events_of(spark, root)
     lengths = events.select("game_id", "game_length").distinct()
     return rolling_sign_measure(events, lengths, F.lit(WINDOW_S * 100).cast("long")).select(
         "game_id", "starts", "win_s", "tie_s", "loss_s")
@@ -239,9 +273,8 @@ def round_of(game_id: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, code), code)
 
 
-def rolling_sweep(spark: SparkSession, root: str, minutes: Sequence[int] = SWEEP_MINUTES) -> DataFrame:
+def window_shares(events: DataFrame, minutes: Sequence[int] = SWEEP_MINUTES) -> DataFrame:
     """Pooled rolling-window percentages for several lengths, overall and by playoff round."""
-    events = game_timelines(spark, root)
     lengths = events.select("game_id", "game_length").distinct().withColumn(
         "window_min", F.explode(F.array(*[F.lit(m) for m in minutes])))
     per_game = rolling_sign_measure(events, lengths, (F.col("window_min") * 6000).cast("long"), ["window_min"])
@@ -256,6 +289,11 @@ def rolling_sweep(spark: SparkSession, root: str, minutes: Sequence[int] = SWEEP
     return pooled(per_game, F.col("round")).unionByName(pooled(per_game, F.lit("All")))
 
 
+def rolling_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling-window percentages of all games, by window length and playoff round."""
+    return window_shares(events_of(spark, root))
+
+
 def margin_at(steps: DataFrame, probes: DataFrame) -> DataFrame:
     """For probes ``(game_id, t_cs, ...)``, ``M`` and the event count at or before ``t_cs``.
 
@@ -289,7 +327,7 @@ def margin_as_of(spark: SparkSession, root: str, step_s: int = PROBE_STEP_S) ->
 def rolling_grid_share(spark: SparkSession, root: str, steps_s: Sequence[int] = GRID_STEPS_S,
                        window_s: int = WINDOW_S) -> DataFrame:
     """Share of grid window starts (both ends included) with positive net home scoring."""
-    events = game_timelines(spark, root)
+    events = events_of(spark, root)
     lengths = events.select("game_id", "game_length").distinct().filter(F.col("game_length") >= window_s)
     grid = lengths.select("game_id", "game_length", F.explode(F.array(*[F.lit(s) for s in steps_s])).alias("step_s"))
     starts = grid.select("game_id", "step_s", F.explode(F.sequence(
@@ -309,7 +347,7 @@ def centered_profile(spark: SparkSession, root: str, window_s: int = WINDOW_S, s
                      horizon_s: int = REGULATION_S) -> DataFrame:
     """Mean net home scoring in a window centred on each grid time, over games long enough."""
     h = window_s // 2
-    events = game_timelines(spark, root)
+    events = events_of(spark, root)
     lengths = events.select("game_id", "game_length").distinct()
     centers = spark.range(h, horizon_s - h + 1, step_s).select(F.col("id").alias("c"))
     # each game covers the centres whose window ends inside it: one sequence per game, no join

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.temporal import clock_elapsed_seconds
 from civicflow.plans import games, games_sql
+from civicflow.tables import read_table
 
 ORACLE_CASES = [
     (games.game_timelines, games_sql.GAME_TIMELINES_SQL),
@@ -47,11 +48,25 @@ def _events(spark, rows, length):
 
 def test_time_in_state_hand_case(spark):
     ev = _events(spark, [(10.0, 2, 0), (30.0, 0, 3), (60.0, 1, 0)], 100.0)
-    lengths = ev.select("game_id", "game_length").distinct()
-    r = games.time_in_state(games.margin_steps(ev), lengths).first()
+    r = games.time_in_state(ev).first()
     assert (r.lead_s, r.trail_s, r.tie_s) == (20.0, 30.0, 50.0)
 
 
+def test_game_tables_are_written(spark, sf0001, tmp_path):
+    out = games.write_game_tables(read_table(spark, sf0001, "game_plays"), str(tmp_path))
+    lengths = {r.game_id: r.game_length for r in out["scoring_events"].collect()}
+    times = {r.game_id: r.lead_s + r.trail_s + r.tie_s for r in out["lead_times"].collect()}
+    assert times == pytest.approx(lengths)
+    shares = out["window_shares"].collect()
+    assert {r.window_min for r in shares if r["round"] == "All"} == set(games.SWEEP_MINUTES)
+
+
+def test_finals_read_each_table_few_times(spark, sf0001):
+    for job in (games.lead_time_split, games.lead_extremes, games.series_shares):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") <= 3
+
+
 def test_rolling_sign_hand_case(spark):
     ev = _events(spark, [(10.0, 2, 0), (30.0, 0, 3), (60.0, 1, 0)], 100.0)
     lengths = ev.select("game_id", "game_length").distinct()
