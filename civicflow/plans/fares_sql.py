@@ -4,8 +4,8 @@ FARE_ROUTE_REPORT_SQL = """
 WITH f AS (SELECT DISTINCT * FROM market_fares),
 g AS (
   SELECT origin, dest, tk_carrier AS carrier,
-         sum(CAST(round(passengers) AS BIGINT) * CAST(round(mkt_fare * 100) AS BIGINT)) AS pf_cents,
-         sum(CAST(round(passengers) AS BIGINT)) AS p_int,
+         sum(CAST(round(passengers * 10000) AS BIGINT) * CAST(round(mkt_fare * 100) AS BIGINT)) AS pf_cents,
+         sum(CAST(round(passengers * 10000) AS BIGINT)) AS p_int,
          sum(CASE WHEN mkt_distance <> 0 THEN passengers * mkt_fare / mkt_distance END) AS pm,
          sum(passengers) AS passengers, round(avg(mkt_distance), 0) AS distance
   FROM f WHERE tk_carrier NOT IN ('--', '99') GROUP BY 1, 2, 3

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from civicflow.plans import fares, fares_sql, flights
+from civicflow.sinks import versioned
 
 ORACLE_CASES = [
     (fares.fare_route_report, fares_sql.FARE_ROUTE_REPORT_SQL),
@@ -33,6 +34,8 @@ def test_weighted_fare_hand_case(spark):
                                "origin string, dest string, passengers double, mkt_fare double, mkt_distance double")
     r = fares.weighted_fares(df, ["origin", "dest"]).first()
     assert (r.fare, r.fare_per_mile, r.passengers, r.distance) == (175.0, 0.2, 40.0, 750.0)
+    half = spark.createDataFrame([("A", "B", 0.5, 100.0, 500.0), ("A", "B", 30.0, 200.0, 500.0)], df.schema)
+    assert fares.weighted_fares(half, ["origin", "dest"]).first().fare == 198.0
 
 
 def test_rerun_loads_only_missing_quarters(spark, sf0001, tmp_path):
@@ -49,6 +52,8 @@ def test_rerun_loads_only_missing_quarters(spark, sf0001, tmp_path):
     third = fares.load_missing_quarters(sample, target).collect()
     assert not any(r.newly_loaded for r in third)
     assert sum(r.rows_loaded for r in third) == sample.distinct().count()
+    published = versioned.read_current(spark, f"{target}/route_report")
+    assert sorted(published.collect()) == sorted(fares.fare_route_report(spark, sf0001).collect())
 
 
 def test_overnight_arrival_moves_a_day(spark):
