@@ -16,7 +16,7 @@ from civicflow.functions.temporal import combine_date_time, parse_date, week_end
 from civicflow.functions.text import recode, upper_trim
 from civicflow.operators import quality
 from civicflow.operators.spatial import point_in_polygon_join
-from civicflow.session import new_run_dir
+from civicflow.session import new_run_dir, shared_root
 from civicflow.sinks import versioned
 from civicflow.sinks.documented import with_descriptions
 from civicflow.tables import read_table
@@ -269,7 +269,10 @@ def clean_collisions(raw: DataFrame, nta: DataFrame, zcta: DataFrame) -> tuple[D
     A collision is rejected when it matches no neighbourhood, when person totals disagree
     with their parts, when it has no vehicle slot, when its slot count differs from its
     highest slot, or when its id occurs on more than one row after geocoding.
+
+    The geocoded rows are checkpointed to the shared folder, as all three results read them.
     """
+    shared_root(raw.sparkSession)
     base = point_columns(raw)
     ok = has_point(F.col("lat"), F.col("lon"))
     base = (base.withColumn("_x", F.when(ok, F.col("lon"))).withColumn("_y", F.when(ok, F.col("lat")))
@@ -279,7 +282,7 @@ def clean_collisions(raw: DataFrame, nta: DataFrame, zcta: DataFrame) -> tuple[D
     geocoded = point_in_polygon_join(base, n, "_x", "_y", "within", "left").drop("geometry")
     z = zcta.select(F.col("zone_id").alias("zip_code"), "geometry")
     geocoded = point_in_polygon_join(geocoded, z, "_x", "_y", "within", "left").drop("geometry")
-    flags = row_issue_flags(geocoded).withColumn("unmatched", F.col("neighbourhood").isNull())
+    flags = row_issue_flags(geocoded).withColumn("unmatched", F.col("neighbourhood").isNull()).checkpoint()
     per_id = flags.groupBy("collision_id").agg(
         F.bool_or("unmatched").alias("unmatched"),
         F.bool_or("injured").alias("injured"),
@@ -309,11 +312,7 @@ def clean_collisions(raw: DataFrame, nta: DataFrame, zcta: DataFrame) -> tuple[D
 
 
 def write_collision_tables(raw: DataFrame, nta: DataFrame, zcta: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Write the documented collisions table, its vehicle child table and the rejection report.
-
-    The geocoded rows feed three outputs, so they are checkpointed to the shared folder once
-    instead of being recomputed for each.
-    """
+    """Write the documented collisions table, its vehicle child table and the rejection report."""
     spark = raw.sparkSession
     collisions, slots, per_id = clean_collisions(raw, nta, zcta)
     per_id = per_id.checkpoint(eager=True)
