@@ -50,10 +50,12 @@ def state_plane_to_lonlat(x_ft, y_ft, iterations: int = 6) -> Column:
     t = F.pow(rho / (A * F_), 1 / N)
     theta = F.atan2(x, dy)
     lon = theta / N + math.radians(LON_0)
-    phi = F.lit(math.pi / 2) - 2 * F.atan(t)
-    for _ in range(iterations):
+
+    def closer(phi, _):
         es = F.lit(_E) * F.sin(phi)
-        phi = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), _E / 2))
+        return F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), _E / 2))
+
+    phi = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), F.lit(math.pi / 2) - 2 * F.atan(t), closer)
     return F.struct(F.degrees(lon).alias("lon"), F.degrees(phi).alias("lat"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.numeric import count_or_zero, to_double
 from civicflow.functions.temporal import combine_date_time, parse_date, week_ending_sunday
-from civicflow.functions.text import recode, upper_trim
+from civicflow.functions.text import recode, strip_trailing_zero_fraction, upper_trim
 from civicflow.operators import quality
 from civicflow.operators.spatial import point_in_polygon_join
 from civicflow.session import new_run_dir, shared_root
@@ -227,6 +227,25 @@ def collision_zone_join(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("collision_id", "latitude", "longitude", "zone_id", "boro_name")
 
 
+def collision_location_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Reported boroughs and ZIP codes that disagree with the zones around the point, with their rows.
+
+    Rows with the same report and point are counted before they meet the zones.
+    """
+    raw = point_columns(raw_collisions(spark, root)).where(has_point(F.col("lat"), F.col("lon")))
+    reports = F.array(
+        F.struct(F.lit("borough").alias("field"), upper_trim("borough").alias("reported")),
+        F.struct(F.lit("zip_code").alias("field"), strip_trailing_zero_fraction("zip_code").alias("reported")))
+    points = raw.select("lat", "lon", F.inline(reports)).where("reported <> ''").groupBy(
+        "field", "reported", "lat", "lon").agg(F.count("*").alias("n"))
+    found = []
+    for name, layer, value in (("borough", "nta", upper_trim("boro_name")), ("zip_code", "zcta", F.trim("zone_id"))):
+        zones = zones_of(spark, root, layer).select(value.alias("detected"), "geometry")
+        inside = point_in_polygon_join(points.where(F.col("field") == name), zones, "lon", "lat", "within", "inner")
+        found.append(inside.where("reported <> detected").select(*points.columns, "detected").distinct())
+    return found[0].unionByName(found[1]).groupBy("field", "reported", "detected").agg(F.sum("n").alias("collisions"))
+
+
 def coordinate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Share of raw rows whose location is missing, zero, outside the city, unmatched or matched."""
     raw = point_columns(raw_collisions(spark, root))

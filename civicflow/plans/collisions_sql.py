@@ -257,3 +257,18 @@ _COLLISION_COLUMNS = [
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     COLUMN_PROFILE_SQL_TEMPLATE.format(position=i, name=c) for i, c in enumerate(_COLLISION_COLUMNS, 1))
+
+COLLISION_LOCATION_MISMATCH_SQL = f"""
+WITH {POINTS_CTE}, {zone_edges_cte('nta', 'nta_edges')}, {point_hits_cte('pts', 'nta_edges', 'px', 'py', 'nta_hits')},
+{zone_edges_cte('zcta', 'zcta_edges')}, {point_hits_cte('pts', 'zcta_edges', 'px', 'py', 'zcta_hits')},
+found AS (
+  SELECT DISTINCT rid, 'borough' AS field, upper(trim(borough)) AS reported, upper(trim(z.boro_name)) AS detected
+  FROM pts JOIN nta_hits h USING (rid) JOIN zone_shapes z ON z.layer = 'nta' AND z.zone_id = h.zone_id
+  WHERE h.inside AND NOT h.on_edge
+  UNION ALL
+  SELECT DISTINCT rid, 'zip_code', regexp_replace(trim(zip_code), '\\.0$', ''), h.zone_id
+  FROM pts JOIN zcta_hits h USING (rid) WHERE h.inside AND NOT h.on_edge
+)
+SELECT field, reported, detected, count(*) AS collisions FROM found
+WHERE reported <> '' AND reported <> detected GROUP BY ALL
+"""

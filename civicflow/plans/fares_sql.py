@@ -112,3 +112,56 @@ SELECT fl_date, op_unique_carrier, op_carrier_fl_num, origin, dest, sched_dep, d
        CASE WHEN sched_arr < sched_dep THEN sched_arr + INTERVAL 1 DAY ELSE sched_arr END AS sched_arr, arr
 FROM t
 """
+
+# Fields of a landed line: quotes around a field are not part of it, and no field holds a comma.
+_FILES_CTE = """
+parsed AS (
+  SELECT source_file, line_number, year, list_transform(string_split(line, ','), lambda f: trim(f, '"')) AS fields
+  FROM file_lines WHERE dataset = 'fares'
+),
+headers AS (SELECT source_file, year, fields AS header FROM parsed WHERE line_number = 1)"""
+
+_FILE_COLUMNS = {
+    "ItinID": ("itin_id", "BIGINT"), "MktID": ("mkt_id", "BIGINT"), "MktCoupons": ("mkt_coupons", "INTEGER"),
+    "Year": ("year", "INTEGER"), "Quarter": ("quarter", "INTEGER"), "Origin": ("origin", "VARCHAR"),
+    "OriginWac": ("origin_wac", "INTEGER"), "Dest": ("dest", "VARCHAR"), "DestWac": ("dest_wac", "INTEGER"),
+    "TkCarrier": ("tk_carrier", "VARCHAR"), "Passengers": ("passengers", "DOUBLE"), "MktFare": ("mkt_fare", "DOUBLE"),
+    "BulkFare": ("bulk_fare", "DOUBLE"), "MktDistance": ("mkt_distance", "DOUBLE"),
+    "NonStopMiles": ("non_stop_miles", "DOUBLE"),
+}
+
+FARE_FILE_LOAD_SQL = f"""
+WITH {_FILES_CTE},
+named AS (
+  SELECT source_file, line_number, {", ".join(
+      f"nullif(fields[list_position(header, '{name}')], '') AS {column}" for name, (column, _) in _FILE_COLUMNS.items())}
+  FROM parsed JOIN headers USING (source_file)
+  WHERE line_number > 1 AND len(fields) <= len(header)
+)
+SELECT source_file, line_number, {", ".join(f"TRY_CAST({c} AS {kind}) AS {c}" for c, kind in _FILE_COLUMNS.values())}
+FROM named
+WHERE {" AND ".join(f"({c} IS NULL OR " + (f"regexp_matches({c}, '^[+-]?[0-9]+$')" if kind != "DOUBLE"
+                                            else f"TRY_CAST({c} AS DOUBLE) IS NOT NULL") + ")"
+                    for c, kind in _FILE_COLUMNS.values() if kind != "VARCHAR")}
+"""
+
+FARE_SCHEMA_DRIFT_SQL = f"""
+WITH {_FILES_CTE},
+ranked AS (SELECT *, row_number() OVER (ORDER BY year, source_file) AS file_rank FROM headers),
+names AS (
+  SELECT source_file, year, file_rank, min(place) AS place,
+         CASE WHEN name = '' THEN 'Unnamed: ' || (place - 1) ELSE name END AS column_name
+  FROM ranked, unnest(header) WITH ORDINALITY AS h(name, place)
+  GROUP BY source_file, year, file_rank, column_name
+),
+positions AS (
+  SELECT column_name, row_number() OVER (ORDER BY min(file_rank * 100000 + place)) AS position, min(file_rank) = 1 AS base
+  FROM names GROUP BY column_name
+)
+SELECT r.source_file, r.year, p.column_name,
+       CASE WHEN n.column_name IS NULL THEN 'removed' WHEN p.base THEN 'kept' ELSE 'added' END AS status,
+       CAST(p.position AS INTEGER) AS position
+FROM ranked r CROSS JOIN positions p
+LEFT JOIN names n ON n.source_file = r.source_file AND n.column_name = p.column_name
+WHERE p.base OR n.column_name IS NOT NULL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.text import bucketize
-from civicflow.operators.reshape import keyword_counts
+from civicflow.operators.reshape import keyword_counts, signed_flows
 from civicflow.tables import read_table
 
 #: Upper ends of the reward bands in cents, and their names.
@@ -31,3 +31,34 @@ def marketplace_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
     groups = read_table(spark, root, "marketplace_groups")
     cleaned = groups.select(F.transform("keywords", lambda k: F.lower(F.trim(k))).alias("keywords"))
     return keyword_counts(cleaned, "keywords")
+
+
+def group_flows(groups: DataFrame) -> DataFrame:
+    """Tasks that arrived in and left each group between one crawl and the next.
+
+    The first crawl of a group has no earlier count, so both are null there. Crawls without a count
+    are skipped, and those stored twice count once.
+    """
+    counted = F.filter("observations", lambda o: o["observation_time"].isNotNull() & o["hits_available"].isNotNull())
+    seen = groups.select("group_id", F.array_sort(F.array_distinct(counted)).alias("seen"))
+    changes = F.transform("seen", lambda o, i: F.struct(
+        o["observation_time"].alias("observation_time"),
+        (o["hits_available"] - F.get("seen", i - 1)["hits_available"]).alias("change")))
+    arrived, completed = signed_flows("change")
+    return seen.select("group_id", F.inline(changes)).select(
+        "group_id", "observation_time", arrived.alias("arrived"), completed.alias("completed"))
+
+
+def marketplace_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks arrived and completed per group and crawl, and in total per hour and day.
+
+    ``period`` is crawl, hour or day; ``group_id`` is null in the totals.
+    """
+    flows = group_flows(read_table(spark, root, "marketplace_groups"))
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.date_trunc(p, "observation_time").cast("timestamp_ntz").alias(
+        "starts_at")) for p in ("hour", "day")))
+    totals = flows.select(F.inline(periods), "arrived", "completed").groupBy("period", "starts_at").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("arrived", "completed")))
+    crawls = flows.select(F.lit("crawl").alias("period"), "group_id", F.col("observation_time").alias("starts_at"),
+                          "arrived", "completed")
+    return crawls.unionByName(totals, allowMissingColumns=True)

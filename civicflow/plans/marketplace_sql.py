@@ -18,3 +18,25 @@ SELECT keyword, count(*) AS count
 FROM (SELECT lower(trim(unnest(keywords))) AS keyword FROM marketplace_groups)
 WHERE keyword <> '' GROUP BY keyword
 """
+
+MARKETPLACE_FLOWS_SQL = """
+WITH seen AS (
+  SELECT DISTINCT group_id, o.observation_time AS seen_at, o.hits_available AS hits
+  FROM (SELECT group_id, unnest(observations) AS o FROM marketplace_groups)
+  WHERE o.hits_available IS NOT NULL
+),
+steps AS (SELECT group_id, seen_at, hits - lag(hits) OVER (PARTITION BY group_id ORDER BY seen_at, hits) AS change FROM seen),
+flows AS (
+  SELECT group_id, seen_at, CASE WHEN change IS NOT NULL THEN greatest(change, 0) END AS arrived,
+         CASE WHEN change IS NOT NULL THEN greatest(-change, 0) END AS completed
+  FROM steps
+)
+SELECT 'crawl' AS period, group_id, seen_at AS starts_at, arrived, completed FROM flows
+UNION ALL
+SELECT 'hour', NULL, date_trunc('hour', seen_at), CAST(coalesce(sum(arrived), 0) AS BIGINT), CAST(coalesce(sum(completed), 0) AS BIGINT)
+FROM flows GROUP BY 3
+UNION ALL
+SELECT 'day', NULL, CAST(date_trunc('day', seen_at) AS TIMESTAMP), CAST(coalesce(sum(arrived), 0) AS BIGINT),
+       CAST(coalesce(sum(completed), 0) AS BIGINT)
+FROM flows GROUP BY 3
+"""

@@ -12,9 +12,10 @@ aggregates in streaming state, bounded by a 3-hour watermark, and upserts by key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicflow.operators.reshape import signed_flows
 from civicflow.session import new_run_dir
 from civicflow.sinks import versioned
 from civicflow.tables import read_table, table_path
@@ -128,6 +129,32 @@ def station_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
         "station_id", "last_updated", "num_bikes_available", "num_docks_available")
 
 
+def bike_flows(rows: DataFrame) -> DataFrame:
+    """Bikes taken from and returned to each station per UTC hour, from changes between its snapshots.
+
+    Changes are found within each month of a station, and between its months from their first and
+    last rows, so that no task needs a station's whole history.
+    """
+    counts = rows.where("num_bikes_available is not null").select(
+        "station_id", "last_updated", F.col("num_bikes_available").alias("bikes"),
+        F.date_trunc("month", "last_updated").alias("month"))
+    in_month = Window.partitionBy("station_id", "month").orderBy("last_updated")
+    within = counts.select("station_id", "last_updated", (F.col("bikes") - F.lag("bikes").over(in_month)).alias("change"))
+    row = F.struct("last_updated", "bikes")
+    months = counts.groupBy("station_id", "month").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    before = F.lag("last.bikes").over(Window.partitionBy("station_id").orderBy("month"))
+    between = months.select("station_id", "first.last_updated", (F.col("first.bikes") - before).alias("change"))
+    returned, taken = signed_flows("change")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("last_updated") / 3600) * 3600)
+    return within.unionByName(between).groupBy("station_id", hour.alias("hour_start")).agg(
+        F.coalesce(F.sum(taken), F.lit(0)).alias("bikes_taken"), F.coalesce(F.sum(returned), F.lit(0)).alias("bikes_returned"))
+
+
+def station_bike_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes taken and returned per station and hour over the landed status files."""
+    return bike_flows(snapshot_rows(read_table(spark, root, "station_snapshots")))
+
+
 def on_time(files: DataFrame) -> Column:
     """A file counts only when fetched at most the lateness allowance after its document time."""
     return F.col("fetched_at").cast("timestamp") <= F.timestamp_seconds("doc.last_updated") + F.expr(f"INTERVAL {LATENESS}")

@@ -52,3 +52,16 @@ SELECT station_id, date_trunc('hour', last_updated) AS hour_start, count(*) AS s
        avg(num_bikes_available) AS avg_bikes, min(num_bikes_available) AS min_bikes, max(num_bikes_available) AS max_bikes
 FROM d GROUP BY 1, 2
 """
+
+STATION_BIKE_FLOWS_SQL = f"""
+WITH {ENTRIES_CTE},
+changes AS (
+  SELECT station_id, last_updated,
+         num_bikes_available - lag(num_bikes_available) OVER (PARTITION BY station_id ORDER BY last_updated) AS change
+  FROM rows WHERE num_bikes_available IS NOT NULL
+)
+SELECT station_id, date_trunc('hour', last_updated) AS hour_start,
+       CAST(coalesce(sum(greatest(-change, 0)) FILTER (WHERE change IS NOT NULL), 0) AS BIGINT) AS bikes_taken,
+       CAST(coalesce(sum(greatest(change, 0)) FILTER (WHERE change IS NOT NULL), 0) AS BIGINT) AS bikes_returned
+FROM changes GROUP BY 1, 2
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -11,8 +12,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from civicflow.tables import LANDED_TABLES
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -59,10 +58,9 @@ def odd() -> str:
 
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in LANDED_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
