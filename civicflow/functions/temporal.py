@@ -130,6 +130,18 @@ def hhmm_to_time(c) -> Column:
     return F.when(valid, F.concat(F.when(hh == "24", F.lit("00")).otherwise(hh), F.lit(":"), mm))
 
 
+def wall_as_utc(wall) -> Column:
+    """The instant at which a UTC clock shows this wall time, whatever the session's time zone."""
+    since_epoch = (col(wall) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("interval second")
+    return F.timestamp_micros((since_epoch.cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long"))
+
+
+def utc_as_wall(instant) -> Column:
+    """What a UTC clock shows at this instant, whatever the session's time zone."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / MICROS_PER_SECOND).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def wall_to_instant(ts_ntz, zone) -> Column:
     """Local wall time in ``zone`` (a string or Column of IANA names) to an instant.
 
@@ -137,7 +149,7 @@ def wall_to_instant(ts_ntz, zone) -> Column:
     standard time; a wall time skipped by a spring-forward change maps past the gap.
     """
     z = F.lit(zone) if isinstance(zone, str) else col(zone)
-    wall = col(ts_ntz).cast("timestamp")
+    wall = wall_as_utc(ts_ntz)
     # Spark resolves a repeated wall time to the earlier (daylight) instant; when the
     # instant one hour later shows the same wall time, the standard-time reading is that one.
     earlier = F.to_utc_timestamp(wall, z)
@@ -147,12 +159,12 @@ def wall_to_instant(ts_ntz, zone) -> Column:
 
 def fixed_offset_to_instant(ts_ntz, hours_behind_utc: int) -> Column:
     """Wall time at a fixed offset ``UTC-hours`` to an instant."""
-    return (col(ts_ntz) + F.make_dt_interval(F.lit(0), F.lit(hours_behind_utc))).cast("timestamp")
+    return wall_as_utc(col(ts_ntz) + F.make_dt_interval(F.lit(0), F.lit(hours_behind_utc)))
 
 
 def instant_to_wall(ts, zone: str) -> Column:
     """An instant as wall time (no zone) in ``zone``."""
-    return F.from_utc_timestamp(col(ts), zone).cast("timestamp_ntz")
+    return utc_as_wall(F.from_utc_timestamp(col(ts), zone))
 
 
 def epoch_seconds_to_instant(c) -> Column:
@@ -214,7 +226,5 @@ def timestamp_from_parts(year, month, day, hour, minute) -> Column:
 
 def round_to_unit(ts, seconds: int) -> Column:
     """Round a wall-clock timestamp to the nearest multiple of ``seconds`` (ties to even)."""
-    t = col(ts)
-    micros = F.unix_micros(t.cast("timestamp"))
     step = seconds * MICROS_PER_SECOND
-    return F.timestamp_micros((F.bround(micros / step) * step).cast("long")).cast("timestamp_ntz")
+    return utc_as_wall(F.timestamp_micros((F.bround(F.unix_micros(wall_as_utc(ts)) / step) * step).cast("long")))
