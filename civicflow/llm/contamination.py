@@ -1,9 +1,9 @@
 """Find benchmark items that leaked into training documents, also when they were edited.
 
-Runs of words that an item shares with a document are seeds. Seeds that are common in the
-corpus say little, so every item is searched by its rarest ones. Around each seed the item is
+Runs of words that an item shares with a document are seeds. Around each seed the item is
 aligned with the document's words (Smith-Waterman), which scores copies with changed, added
 or missing words. An item counts as leaked if the score reaches a given part of its best.
+Most seeds are common phrases; a bound on the score tells where the alignment can be left out.
 """
 
 from __future__ import annotations
@@ -68,15 +68,15 @@ class Items:
             self.codes) else np.zeros(len(codes), bool)
         return numbers, places[shared], codes[shared]
 
-    def keep_rarest(self, counts: dict[int, int], part: float, least: int) -> None:
-        """Keep each item's rarest seeds: a ``part`` of them, but ``least`` if it has as many."""
-        often = np.array([counts.get(c, 0) for c in self.codes.tolist()], np.int64)
-        order = np.lexsort([self.offset, often, self.item])
-        item = self.item[order]
-        rank = np.arange(len(item)) - np.searchsorted(item, item)
-        most = np.maximum(np.ceil(np.bincount(item, minlength=1) * part), least)
-        kept = np.sort(order[rank < most[item]]) if len(item) else order
-        self.codes, self.item, self.offset = self.codes[kept], self.item[kept], self.offset[kept]
+
+def most_score(item: np.ndarray, present: np.ndarray) -> int:
+    """A score that no alignment of ``item`` exceeds with a text that has only the ``present`` words.
+
+    In the aligned part of the item a word counts at most 1, and -1 if the text does not have it.
+    """
+    sums = np.zeros(len(item) + 1, np.int64)
+    np.cumsum(np.where(present[item], 1, -1), out=sums[1:])
+    return int((sums - np.minimum.accumulate(sums)).max())
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -100,20 +100,28 @@ def leaks_in(items: Items, text: bytes | None, least: float) -> Iterator[tuple[o
     """Items found in a text: id, score as part of the item's length, first and last word.
 
     Seeds of an item that lie close together are aligned at once, over the words that the item
-    could cover. Of several places in a text the best, then the first, is returned.
+    could cover with as many added ones as ``least`` allows. Of several places in a text the best,
+    then the first, is returned.
     """
     numbers, places, codes = items.read(text)
     first, last = np.searchsorted(items.codes, codes), np.searchsorted(items.codes, codes, "right")
     hits = last - first
     rows = np.repeat(first - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
     starts, found = np.repeat(places, hits) - items.offset[rows], items.item[rows]
+    present = np.zeros(len(items.numbers) + 1, bool)
     for i in np.unique(found):
         word, own = items.words[i], np.unique(starts[found == i])
-        room = len(word) // 2 + 1
+        room = int((1 - least) * len(word)) + 1
         best = (0, 0, 0)
         for group in np.split(own, np.flatnonzero(np.diff(own) > len(word)) + 1):
             low, high = max(0, int(group[0]) - room), int(group[-1]) + len(word) + room
-            score, end = align(word, numbers[low:high])
+            near = numbers[low:high]
+            present[near] = True
+            most = most_score(word, present)
+            present[near] = False
+            if most <= best[0] or most < least * len(word):
+                continue
+            score, end = align(word, near)
             if score > best[0] and score >= least * len(word):
                 back, length = align(word[::-1], numbers[low:low + end][::-1])
                 best = (score, low + end - length, low + end - 1)
@@ -121,9 +129,7 @@ def leaks_in(items: Items, text: bytes | None, least: float) -> Iterator[tuple[o
             yield items.ids[i], best[0] / len(word), best[1], best[2]
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, seed: int = 3, rarest: float = 0.5, least: float = 0.4
-) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 3, least: float = 0.4) -> DataFrame:
     """Benchmark items that stand in documents, exactly or edited.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``,
@@ -132,7 +138,7 @@ def find_leaks(
     with equal texts are all returned. Items of fewer than ``seed`` words are not searched for.
 
     Items are broadcast, at most 8 MB of text at a time: a larger benchmark takes more passes over
-    the documents. The first pass counts all seeds over all documents, the second aligns.
+    the documents.
     """
     spark = docs.sparkSession
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -144,21 +150,7 @@ def find_leaks(
     out = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text")
-        own = Items([(i, t.encode()) for i, t in part.collect()], seed)
-        shared = spark.sparkContext.broadcast(own)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            counts: dict[int, int] = {}
-            for batch in slices(batches):
-                for text in utf8(batch["text"]):
-                    for code in set(shared.value.read(text)[2].tolist()):
-                        counts[code] = counts.get(code, 0) + 1
-            yield pa.RecordBatch.from_pydict({
-                "code": pa.array(list(counts), pa.int64()), "docs": pa.array(list(counts.values()), pa.int64())})
-
-        common = rows.select("text").mapInArrow(count, "code long, docs long").groupBy("code").agg(F.sum("docs"))
-        own.keep_rarest({c: n for c, n in common.collect()}, rarest, least=8)
-        searched = spark.sparkContext.broadcast(own)
+        searched = spark.sparkContext.broadcast(Items([(i, t.encode()) for i, t in part.collect()], seed))
 
         def search(batches: Iterator[pa.RecordBatch], shared=searched) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):

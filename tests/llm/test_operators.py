@@ -213,6 +213,28 @@ def test_leaks_exact_edited_and_none(spark, odd_docs, no_docs):
     assert contamination.find_leaks(odd_docs, benchmark.where("false")).count() == 0
 
 
+def test_leaks_are_found_without_exact_copies_beside_them(spark):
+    """Items, edits and host texts are made up for the test."""
+    rng = random.Random(8)
+    vocabulary = ["w" + str(i) for i in range(3000)]
+    items = {i: rng.choices(vocabulary, k=rng.randint(16, 59)) for i in range(120)}
+    rows, want = [], set()
+    for i, item in items.items():
+        copies = [[w if rng.random() > part else "changed" for w in item] for part in (0.1, 0.2, 0.3)]
+        own = copies[i % 4] if i % 4 < 3 else item[:math.ceil(len(item) * 0.48)]
+        text = rng.choices(vocabulary, k=80) + own + rng.choices(vocabulary, k=80)
+        rows.append((i, " ".join(text)))
+        runs = {tuple(item[n:n + 3]) for n in range(len(item) - 2)}
+        numbers = {w: n for n, w in enumerate({*item, *text})}
+        score, _ = contamination.align(*(np.array([numbers[w] for w in x]) for x in (item, text)))
+        if score >= 0.4 * len(item) and any(tuple(text[n:n + 3]) in runs for n in range(len(text) - 2)):
+            want.add((i, i, score / len(item)))
+    found = contamination.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id long, text string"))
+    assert len(want) > 90 and {(r.doc_id, r.item_id, r.score) for r in found.collect()} == want
+
+
 def test_licence_notices(spark, odd_docs, no_docs):
     docs = spark.read.parquet(landed("documents")).select("doc_id", "text")
     more = spark.createDataFrame([(-1, "A road.\nReleased under the MIT License.\nThe end."), (-2, None)], docs.schema)
