@@ -31,8 +31,15 @@ def words(text: bytes | None) -> list[bytes]:
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
-    """Lower-cased words without ASCII punctuation."""
-    return text.translate(SPACED).lower().split() if text else []
+    """Words without ASCII punctuation, equal in capitals and small letters of any alphabet.
+
+    Bytes that are not UTF-8, as in a text cut within a letter, stay as they are.
+    """
+    if not text:
+        return []
+    if not text.isascii():
+        text = text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+    return text.translate(SPACED).lower().split()
 
 
 class Remembered(dict):

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from civicflow.llm import bpe, chat, contamination, language, licenses, lm, simhash, topk, toxicity, urls
-from civicflow.llm.batches import vocabulary_file, words
+from civicflow.llm.batches import plain_words, vocabulary_file, words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -235,6 +235,15 @@ def test_leaks_are_found_without_exact_copies_beside_them(spark):
     assert len(want) > 90 and {(r.doc_id, r.item_id, r.score) for r in found.collect()} == want
 
 
+def test_leaks_in_capitals_with_accents(spark):
+    """The item is made up for the test."""
+    item = "Los niños pequeños cantan más canciones después del otoño; Ζωή, ёлка und die große Straße"
+    docs = spark.createDataFrame([(1, f"Antes. {item.upper()}. Fin.")], "doc_id long, text string")
+    found = contamination.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.item_id, r.score, r.first_word, r.last_word) for r in found] == [(7, 1.0, 1, 15)]
+    assert plain_words("Ñ, é".encode()[:-1]) == ["ñ".encode(), b"\xc3"]
+
+
 def test_licence_notices(spark, odd_docs, no_docs):
     docs = spark.read.parquet(landed("documents")).select("doc_id", "text")
     more = spark.createDataFrame([(-1, "A road.\nReleased under the MIT License.\nThe end."), (-2, None)], docs.schema)
