@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.batches import slices
@@ -99,6 +99,28 @@ def repair(turns: list[dict], entry: int, last: int, step: int, message: int, en
         step, message = step + 1, message + 1
 
 
+def cut_stretches(rows: DataFrame, stretch: int) -> DataFrame:
+    """Cut conversations into ``block``s of at most ``stretch`` rows, numbered in the order of their turns.
+
+    ``rows`` has ``conv_id``, ``turn``, ``role`` and ``text`` without repeats. They are sorted over ranges that
+    may split a conversation; a row's place is its place in the range plus the conversation's rows
+    in the ranges before. So no task holds a whole conversation, however long it is. The sorted rows are
+    written once, as the ranges must be the same for both steps.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    path = new_run_dir(rows.sparkSession, "turns")
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "place", F.monotonically_increasing_id()).withColumn("range", F.shiftright("place", 33)).write.parquet(path)
+    placed = rows.sparkSession.read.parquet(path)
+    parts = placed.groupBy("conv_id", "range").agg(F.min("place").alias("first"), F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("held")
+    parts = parts.select(F.col("conv_id").alias("conversation"), F.col("range").alias("part"),
+                         (F.col("first") - before).alias("start"))
+    return placed.join(
+        parts, F.col("conv_id").eqNullSafe(F.col("conversation")) & (F.col("range") == F.col("part"))
+    ).select(*order, F.floor((F.col("place") - F.col("start")) / stretch).alias("block"))
+
+
 def repair_conversations(turns: DataFrame, stretch: int = 512) -> DataFrame:
     """Repair and render conversations.
 
@@ -109,13 +131,12 @@ def repair_conversations(turns: DataFrame, stretch: int = 512) -> DataFrame:
     Turns are ordered by number, then role and text; a null number comes first. Rows that are equal in
     all four columns count once. Roles are compared in lower case without spaces around; any other
     role, or none, must be relabelled. Null texts are empty. Rows with a null ``conv_id`` form one
-    conversation. ``stretch`` bounds the turn numbers that are worked on at a time.
+    conversation. ``stretch`` bounds the turns that are worked on at a time.
     """
     spark = turns.sparkSession
     rows = turns.select("conv_id", "turn", F.lower(F.trim("role")).alias("role"), "text").distinct()
-    block = F.coalesce(F.floor(F.col("turn") / stretch), F.lit(-(2**62))).alias("block")
     path = new_run_dir(spark, "stretches")
-    rows.groupBy("conv_id", block).agg(
+    cut_stretches(rows, stretch).groupBy("conv_id", "block").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")).write.parquet(path)
     stretches = spark.read.parquet(path)
     id_type = turns.schema["conv_id"].dataType.simpleString()

@@ -291,6 +291,32 @@ def test_role_repair_is_legal_and_cheapest(spark):
     assert chat.repair_conversations(turns.where("false")).count() == 0
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Keep small shuffle partitions apart, so that a conversation is split over several."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_stretches_are_bounded_without_ids_or_turn_numbers(spark, many_ranges):
+    """The turns are made up for the test."""
+    rows = [(None, t % 20, "user", f"text {t}") for t in range(3000)]
+    rows += [(1, None, "assistant", f"text {t}") for t in range(1000)] + [(2, 7_000, "user", "text")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    found = chat.cut_stretches(turns, 64).collect()
+    order = lambda r: (r.turn is not None, r.turn or 0, r.role, r.text)
+    for conversation in (None, 1, 2):
+        own = sorted((r for r in found if r.conv_id == conversation), key=order)
+        assert [r.block for r in own] == [n // 64 for n in range(len(own))]
+    assert len(found) == len(rows)
+    repaired = chat.repair_conversations(turns, 64).where("conv_id is null").orderBy("step").collect()
+    assert [r.text for r in repaired if r.repair != "insert"] == [
+        r[3] for r in sorted(rows[:3000], key=lambda r: (r[1], r[3]))]
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     root = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     docs = {r.doc_id: r for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
