@@ -170,11 +170,12 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_i
     """The columns ``keep`` with ``toxic``, ``toxic_score`` and ``low_quality_score`` for every document.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``. The chain first predicts low quality, so that junk
-    is not taken for abuse because of the words they share.
+    is not taken for abuse because of the words they share. A document is toxic if that is more likely
+    than not, so none is if there were no labels to learn from.
     """
     categories = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     scores = score_toxicity(docs, categories, ("low_quality", "toxic"), keep=keep)
-    return scores.select(*keep, (F.col("toxic_score") >= 0.5).alias("toxic"), "toxic_score", "low_quality_score")
+    return scores.select(*keep, (F.col("toxic_score") > 0.5).alias("toxic"), "toxic_score", "low_quality_score")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

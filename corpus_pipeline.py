@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civicflow.llm.batches import vocabulary_file
 from civicflow.llm.bpe import encode_documents
 from civicflow.llm.contamination import find_leaks
-from civicflow.llm.language import UNKNOWN, identify_languages
+from civicflow.llm.language import identify_languages
 from civicflow.llm.simhash import near_duplicates
 from civicflow.llm.toxicity import flag_toxic
 from civicflow.session import new_run_dir
@@ -29,14 +29,17 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letter, and fill in missing languages."""
+    """Drop documents without any letter, and fill in missing languages.
+
+    If no document has a language to learn from, those with letters stay, as ``und``.
+    """
     found = identify_languages(docs, F.col("lang").isNotNull(), keep=docs.columns)
-    kept = found.where(F.col("lang_pred") != UNKNOWN)
+    kept = found.where(F.col("text").rlike(r"\p{L}"))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the toxicity chain flags."""
+    """Drop documents that the toxicity chain flags; without labels it flags none."""
     labels = spark.read.parquet(table_path(root, "labels"))
     return flag_toxic(docs, labels, keep=docs.columns).where(~F.col("toxic")).select(*docs.columns)
 

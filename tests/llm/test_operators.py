@@ -325,6 +325,25 @@ def test_pipeline_keeps_clean_documents_once(spark):
     assert len({docs[r.doc_id].text for r in left}) == len(left)
 
 
+def land(spark, folder, docs, labels=(), benchmark=()):
+    """Write the tables that the pipeline reads."""
+    tables = {
+        "documents": (docs, "doc_id long, text string, lang string, source string"),
+        "labels": (labels, "doc_id long, quality int, toxic int"),
+        "benchmark": (benchmark, "item_id long, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(list(rows), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("labels", [[], [(99, 1, 0), (98, 0, 1)]])
+def test_pipeline_keeps_documents_if_there_is_nothing_to_learn_from(spark, tmp_path, labels):
+    texts = ["The cat sat on the mat.", "Rain fell over the hills all night.", "漢字", "12 34 !", "", None]
+    root = land(spark, tmp_path, [(i, t, None, "s") for i, t in enumerate(texts)], labels)
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.run(spark, root).collect()} == {(i, "und") for i in range(3)}
+
+
 def test_token_digests_are_those_of_the_text(spark):
     root = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
