@@ -3,6 +3,9 @@
 Each stage takes a session, the documents left so far and the folder of the landed tables, and
 returns a DataFrame. ``run`` writes every stage's result to the session's shared folder and reads
 it again, so a lost executor never costs more than the stage it was working on.
+
+Ids may be missing or repeat. So the first stage numbers the rows it keeps, in the column ``row_id``, and
+later stages decide by that number which rows to drop.
 """
 
 from __future__ import annotations
@@ -20,22 +23,23 @@ from civicflow.session import new_run_dir
 from civicflow.tables import table_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``ids``. These are written first, so that Spark knows their
-    size and moves the texts only if the ids are too many to send to every task."""
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents whose ``row_id`` is not among ``rows``. These are written first, so that Spark knows their
+    size and moves the texts only if the rows are too many to send to every task."""
     path = new_run_dir(docs.sparkSession, "removed")
-    ids.select("doc_id").distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+    rows.select("row_id").distinct().write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "row_id", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letter, and fill in missing languages.
+    """Drop documents without any letter, fill in missing languages and number the rows.
 
     If no document has a language to learn from, those with letters stay, as ``und``.
     """
     found = identify_languages(docs, F.col("lang").isNotNull(), keep=docs.columns)
     kept = found.where(F.col("text").rlike(r"\p{L}"))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(
+        *docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,14 +49,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    copies = near_duplicates(docs, shingle=3, distance=3)
-    return _without(docs, copies.where("doc_id <> component_id"))
+    """Keep one row of every group of near duplicates: the first with the smallest id, if any has one."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id").alias("doc_id")
+    copies = near_duplicates(docs.select(key, "text"), shingle=3, distance=3)
+    return _without(docs, copies.where("doc_id.row_id <> component_id.row_id").select("doc_id.row_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(table_path(root, "benchmark"))))
+    rows = docs.select(F.col("row_id").alias("doc_id"), "text")
+    leaks = find_leaks(rows, spark.read.parquet(table_path(root, "benchmark")))
+    return _without(docs, leaks.select(F.col("doc_id").alias("row_id")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -344,6 +344,16 @@ def test_pipeline_keeps_documents_if_there_is_nothing_to_learn_from(spark, tmp_p
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.run(spark, root).collect()} == {(i, "und") for i in range(3)}
 
 
+def test_pipeline_drops_copies_and_leaks_by_row(spark, tmp_path):
+    """Texts and the benchmark item are made up for the test."""
+    rng = random.Random(9)
+    texts = {name: " ".join(rng.choices([f"w{i}" for i in range(900)], k=60)) for name in "abcdx"}
+    rows = [(3, "a"), (1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (1, "c"), (5, "x"), (5, "d"), (None, "x")]
+    root = land(spark, tmp_path, [(i, texts[name], "en", name) for i, name in rows], benchmark=[(0, texts["x"])])
+    left = [(r.source, r.doc_id) for r in corpus_pipeline.run(spark, root).collect()]
+    assert sorted(left) == [("a", 1), ("b", None), ("c", 1), ("d", 5)]
+
+
 def test_token_digests_are_those_of_the_text(spark):
     root = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
