@@ -6,8 +6,9 @@ each group into parts, and for every choice of parts in a group a signature says
 Sizes fall into bands, and the numbers of groups and parts follow from the band, such that two similar
 sets always share a signature. Sets that share one are candidates, which are then compared in full.
 
-Equal documents count as one set. Of the sets behind a signature only neighbours in a fixed order are compared
-at first. What is linked by then needs no further comparison; all others are compared with all the rest.
+Equal documents count as one set. At first each set is compared with only three others: of those next to it behind
+its signatures, the ones with which it shares most. What is linked by then needs no further comparison. All
+others are compared with all the rest behind their signatures, by sketches first, which tell most pairs apart.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from civicflow.tables import table_path
 BAND = 1.25
 #: Bits of a sketch, which bounds from below how many elements two sets differ in.
 SKETCH = 2048
+#: Sets that are connected by signatures are compared with each other once, if they are no more than this; in
+#: larger clusters, the sets behind each signature are.
+CLUSTER = 1 << 16
 #: Sets that a task remembers, to sign equal documents once.
 REMEMBERED = 1 << 18
 
@@ -144,34 +148,53 @@ def read_sets(docs: DataFrame, length: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) whose sets overlap in ``percent`` of their union.
-
-    Sketches decide first, so that few pairs need their elements.
-    """
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.struct(*columns).alias(f"{side}_set")), side)
-        return pairs
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4096):
-            (a, a_size), (b, b_size) = (
-                (np.frombuffer(b"".join(batch[c].field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH // 64),
-                 batch[c].field("size").to_numpy()) for c in ("a_set", "b_set"))
-            differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-            kept = differ * (100 + percent) <= (a_size + b_size) * (100 - percent)
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
-
-    def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of the ``pairs`` (``a``, ``b``) whose sets overlap in ``percent`` of their union."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             kept = []
-            for a, b in zip(*(batch[c].field("elements").to_pylist() for c in ("a_set", "b_set")), strict=True):
+            for a, b in zip(batch["a_elements"].to_pylist(), batch["b_elements"].to_pylist(), strict=True):
                 both = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
                 kept.append(100 * both >= percent * ((len(a) + len(b)) // 8 - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    close = with_both(pairs, "size", "sketch").mapInArrow(near, "a long, b long")
-    return with_both(close, "elements").mapInArrow(same, "a long, b long")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("elements").alias(f"{side}_elements")), side)
+    return pairs.mapInArrow(run, "a long, b long")
+
+
+def close_pairs(groups: DataFrame, sets: DataFrame, percent: int, chunk: int = 1024) -> DataFrame:
+    """Pairs (``a``, ``b``) of one group (``sign``) but of different ``root`` that may be similar by their sketches,
+    and the number of bits (``differ``) in which these differ.
+
+    Groups are compared in chunks, so a task never holds a large group, and most pairs never become rows.
+    """
+    held = groups.groupBy("sign").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
+    chunks = groups.join(sets.select("set_id", "size", "sketch"), "set_id").join(held, "sign").groupBy(
+        "sign", F.pmod(F.xxhash64("set_id"), "chunks").alias("chunk")).agg(
+        F.collect_list(F.struct("set_id", "root", "size", "sketch")).alias("sets"))
+    both = chunks.select("sign", F.col("sets").alias("a_sets")).join(
+        chunks.select("sign", F.col("sets").alias("b_sets")), "sign")
+
+    def read(column: pa.Array, row: int) -> tuple[np.ndarray, ...]:
+        held = column[row].values
+        sketch = np.frombuffer(b"".join(held.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH // 64)
+        return *(held.field(c).to_numpy() for c in ("set_id", "root", "size")), sketch
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((3, 0), np.int64)]
+            for row in range(batch.num_rows):
+                a_ids, a_roots, a_sizes, a_sketches = read(batch["a_sets"], row)
+                b_ids, b_roots, b_sizes, b_sketches = read(batch["b_sets"], row)
+                for a, root, size, sketch in zip(a_ids, a_roots, a_sizes, a_sketches, strict=True):
+                    others = np.flatnonzero((b_roots != root) & (b_ids > a))
+                    differ = np.bitwise_count(b_sketches[others] ^ sketch).sum(axis=1, dtype=np.int64)
+                    near = differ * (100 + percent) <= (b_sizes[others] + size) * (100 - percent)
+                    found.append(np.stack([np.full(near.sum(), a), b_ids[others[near]], differ[near]]))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), ["a", "b", "differ"])
+
+    return both.select("a_sets", "b_sets").mapInArrow(
+        run, "a long, b long, differ long").distinct()
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -198,27 +221,42 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     rows = signed.select("set_id", F.explode("signs").alias("sign")).select(
         "sign", "set_id", F.lag("set_id").over(by_sign).alias("before"),
         F.first("set_id").over(group).alias("first"), F.last("set_id").over(group).alias("last"))
-    shared = written(rows.where("first <> last and (before is null or before <> set_id)").drop("first", "last"), "shared")
+    rows = rows.where("first <> last and (before is null or before <> set_id)")
+    # Signatures with the same sets behind them are one group.
+    shared = written(rows.select(
+        F.bit_xor(F.xxhash64("set_id")).over(group).alias("sign"), "set_id", "before").groupBy(
+        "sign", "set_id", "before").agg(F.count("*").alias("signs")), "shared")
     wanted = signed.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id")).select(F.struct("doc_id").alias("wanted")).distinct()
     wanted = written(wanted, "wanted")
     sets = read_sets(docs.join(wanted, F.struct("doc_id") == F.col("wanted"), "left_semi"), length)
     sets = written(sets.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
-    neighbours = shared.where("before <> set_id").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = written(similar_pairs(neighbours, sets, percent), "links")
+    neighbours = shared.where("before is not null").groupBy("set_id", "before").agg(F.sum("signs").alias("signs"))
+    neighbours = neighbours.groupBy("set_id").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("signs", "before")), asc=False), 1, 3).alias("most"))
+    links = written(similar_pairs(neighbours.select(F.explode("most.before").alias("a"), F.col("set_id").alias("b")),
+                                  sets, percent), "links")
     roots = connected_components(links)
-    placed = shared.join(roots, shared.set_id == roots.node, "left").select(
+    clusters = connected_components(shared.select(F.col("before").alias("a"), F.col("set_id").alias("b")))
+    clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct()).select(
+        F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+    small = clusters.groupBy("cluster").agg(F.count("*").alias("held")).where(F.col("held") <= CLUSTER).select("cluster")
+    whole = clusters.join(small, "cluster").select(F.col("cluster").alias("sign"), "set_id")
+    large = shared.join(clusters.join(small, "cluster", "left_anti"), "set_id").select("sign", "set_id")
+    placed = whole.unionByName(large)
+    placed = placed.join(roots, placed.set_id == roots.node, "left").select(
         "sign", "set_id", F.coalesce("root", "set_id").alias("root"))
-    sizes = placed.groupBy("sign", "root").agg(F.count("*").alias("held"))
-    main = sizes.groupBy("sign").agg(F.max_by("root", "held").alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    open_rows = placed.join(main, "sign")
-    rest = open_rows.where("root <> main").select("sign", F.col("set_id").alias("a"), F.col("root").alias("a_root")).join(
-        open_rows.select("sign", F.col("set_id").alias("b"), F.col("root").alias("b_root"), "main"), "sign").where(
-        "a_root <> b_root and (b_root = main or a < b)")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(
-        neighbours, ["a", "b"], "left_anti")
-    links = links.unionByName(written(similar_pairs(rest, sets, percent), "more_links"))
+    split = placed.groupBy("sign").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    close = written(close_pairs(placed.join(split, "sign", "left_semi"), sets, percent), "close")
+    closest = close.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a"))
+    links = links.unionByName(written(similar_pairs(closest, sets, percent), "closest"))
+    roots = connected_components(links)
+    rest = close.join(closest, ["a", "b"], "left_anti")
+    for side in ("a", "b"):
+        rest = rest.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
+    rest = rest.where("coalesce(a_root, a) <> coalesce(b_root, b)").select("a", "b")
+    links = links.unionByName(written(similar_pairs(rest, sets, percent), "rest"))
 
     roots = connected_components(links)
     groups = signed.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
