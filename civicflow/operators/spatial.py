@@ -1,10 +1,9 @@
 """Spatial table jobs: point-in-polygon joins, bbox filters and polygon overlay.
 
-Spark has no spatial join strategy, so the point-in-polygon join is turned into an
-equi-join: every zone is listed under the grid cells its bounding box touches, each point
-looks up its one cell, and the exact ring test runs as the join condition. No pair of
-point and zone is produced more than once, and no point is compared with a zone whose box
-it is not in.
+Spark has no spatial join strategy, so the point-in-polygon join is turned into equi-joins:
+every zone is listed under the cells of a grid that fits its size, and each point looks up
+its cell in every grid in use. The exact ring test runs only in cells that an edge of the
+zone crosses.
 """
 
 from __future__ import annotations
@@ -15,53 +14,79 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import geometry as geo
+from civicflow.session import new_run_dir
 
 PREDICATES = ("within", "intersects")
 
 
-def zone_cells(zones: DataFrame, cell: float, geometry: str = "geometry") -> DataFrame:
-    """One row per (grid cell, zone) for every cell the zone's bounding box touches."""
-    b = geo.bbox(F.col(geometry))
-    z = zones.withColumn("_bbox", b)
-    cx = F.explode(F.sequence(F.floor(F.col("_bbox.minx") / cell).cast("long"), F.floor(F.col("_bbox.maxx") / cell).cast("long")))
-    z = z.withColumn("_cx", cx)
-    cy = F.explode(F.sequence(F.floor(F.col("_bbox.miny") / cell).cast("long"), F.floor(F.col("_bbox.maxy") / cell).cast("long")))
-    return z.withColumn("_cy", cy)
+def zone_cover(zones: DataFrame, geometry: str = "geometry") -> DataFrame:
+    """The grid cells that a zone touches: at most 81, however large or small it is.
 
-
-def choose_cell_size(zones: DataFrame, geometry: str = "geometry") -> float:
-    """Grid cell about the median zone's box size, so a zone spans a handful of cells."""
-    b = geo.bbox(F.col(geometry))
-    side = zones.select(F.greatest(b["maxx"] - b["minx"], b["maxy"] - b["miny"]).alias("s")).agg(
-        F.percentile_approx("s", 0.5).alias("m")).first()["m"]
-    return float(side) if side and side > 0 else 0.01
+    Grids are nested: a cell of ``_level`` n has sides of 4**-n, and each zone uses the grid whose cells are about a
+    fifth of its box. ``_inner`` says that the zone covers the whole cell, so that its points need no test; the
+    geometry is null there.
+    """
+    g, box = F.col(geometry), F.col("_box")
+    boxed = zones.withColumn("_box", geo.bbox(g)).where("_box.minx is not null")
+    extent = F.greatest(box["maxx"] - box["minx"], box["maxy"] - box["miny"], F.lit(1e-9))
+    cells = boxed.withColumn("_level", F.floor(F.log(8 / extent) / F.log(F.lit(4.0))).cast("int"))
+    side = F.pow(F.lit(4.0), -F.col("_level"))
+    for name, axis in (("_cx", "x"), ("_cy", "y")):
+        cells = cells.withColumn(name, F.explode(F.sequence(F.floor(box[f"min{axis}"] / side), F.floor(box[f"max{axis}"] / side))))
+    # A cell is taken as slightly larger than it is, so that rounding can't hide an edge.
+    low_x, low_y = (F.col("_cx") - 1e-6) * side, (F.col("_cy") - 1e-6) * side
+    high_x, high_y = low_x + side * (1 + 2e-6), low_y + side * (1 + 2e-6)
+
+    def touches(edge: Column) -> Column:
+        a, b = edge["a"], edge["b"]
+        near = ((F.least(a["x"], b["x"]) <= high_x) & (F.greatest(a["x"], b["x"]) >= low_x)
+                & (F.least(a["y"], b["y"]) <= high_y) & (F.greatest(a["y"], b["y"]) >= low_y))
+        sides = [(b["x"] - a["x"]) * (y - a["y"]) - (b["y"] - a["y"]) * (x - a["x"])
+                 for x in (low_x, high_x) for y in (low_y, high_y)]
+        return near & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
+
+    edge_in_cell = F.exists(F.flatten(g), lambda ring: F.exists(geo.ring_edges(ring), touches))
+    centre = geo.point_in_geometry(g, (F.col("_cx") + 0.5) * side, (F.col("_cy") + 0.5) * side)
+    placed = cells.withColumn("_edge", edge_in_cell).withColumn("_inner", ~F.col("_edge") & centre).where("_edge or _inner")
+    return placed.withColumn(geometry, F.when(F.col("_edge"), g)).drop("_box", "_edge")
 
 
 def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str, y: str, predicate: str = "intersects",
-                          how: str = "left", geometry: str = "geometry", cell: float | None = None) -> DataFrame:
-    """Join points to the zones that contain them.
+                          how: str = "left", geometry: str = "geometry") -> DataFrame:
+    """Join points to the zones that contain them; the result has the zones' columns but their geometry.
 
     ``within`` excludes the boundary (a point on an edge or in a hole does not match);
-    ``intersects`` includes the boundary. With ``how='left'`` every point appears, with null
-    zone columns when nothing matches; a point inside several zones gives several rows.
-    Points with a null coordinate never match. Spark chooses the join by the size of the
-    zone side.
+    ``intersects`` includes the boundary. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``left``
+    every point appears, with null zone columns when nothing matches; a point inside several
+    zones gives several rows. Points with a null coordinate never match.
+
+    The cover of the zones is written first, so that Spark knows its size. Each grid in use, two or three
+    for zones of like size, is joined by its cells. A cell stands in one row with all its zones, so
+    points are neither repeated nor moved twice for a cell where zones overlap.
     """
     if predicate not in PREDICATES:
         raise ValueError(f"predicate must be one of {PREDICATES}")
-    cell = cell or choose_cell_size(zones, geometry)
-    cells = zone_cells(zones, cell, geometry)
-    pts = points.withColumn("_px", F.floor(F.col(x) / cell).cast("long")).withColumn("_py", F.floor(F.col(y) / cell).cast("long"))
-    px, py = pts[x], pts[y]
-    g = cells[geometry]
-    test = geo.point_strictly_inside(g, px, py) if predicate == "within" else geo.point_intersects(g, px, py)
-    cond = (
-        (pts["_px"] == cells["_cx"]) & (pts["_py"] == cells["_cy"])
-        & px.between(cells["_bbox.minx"], cells["_bbox.maxx"]) & py.between(cells["_bbox.miny"], cells["_bbox.maxy"])
-        & test
-    )
-    joined = pts.join(cells, cond, how)
-    return joined.drop("_px", "_py", "_cx", "_cy", "_bbox")
+    spark = points.sparkSession
+    path = new_run_dir(spark, "zone-cover")
+    names = [c for c in zones.columns if c != geometry]
+    held = F.struct("_inner", F.col(geometry).alias("_shape"), F.struct(*names).alias("_zone") if names else F.lit(1).alias("_zone"))
+    zone_cover(zones, geometry).groupBy("_level", "_cx", "_cy").agg(F.collect_list(held).alias("_zones")).write.parquet(path)
+    cover = spark.read.parquet(path)
+    levels = sorted(r[0] for r in cover.select("_level").distinct().collect())
+    joined, found = points, [F.array().cast(cover.schema["_zones"].dataType)]
+    for n, level in enumerate(levels):
+        cells = cover.where(F.col("_level") == level).select(
+            F.col("_cx").alias(f"_cx{n}"), F.col("_cy").alias(f"_cy{n}"), F.col("_zones").alias(f"_zones{n}"))
+        side = 4.0 ** -level
+        joined = joined.join(cells, (F.floor(F.col(x) / side) == F.col(f"_cx{n}")) & (F.floor(F.col(y) / side) == F.col(f"_cy{n}")), "left")
+        found.append(F.coalesce(f"_zones{n}", found[0]))
+    test = geo.point_strictly_inside if predicate == "within" else geo.point_intersects
+    hits = F.filter(F.concat(*found), lambda z: z["_inner"] | test(z["_shape"], F.col(x), F.col(y)))
+    if how in ("left_semi", "left_anti"):
+        return joined.where((F.size(hits) > 0) == F.lit(how == "left_semi")).select(*points.columns)
+    each = F.explode_outer if how == "left" else F.explode
+    return joined.select(*points.columns, each(F.transform(hits, lambda z: z["_zone"])).alias("_zone")).select(
+        *points.columns, *(F.col("_zone")[c].alias(c) for c in names))
 
 
 def bbox_within(geometry, minx: float, miny: float, maxx: float, maxy: float) -> Column:

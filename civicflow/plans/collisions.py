@@ -298,9 +298,9 @@ def clean_collisions(raw: DataFrame, nta: DataFrame, zcta: DataFrame) -> tuple[D
             .withColumn("reported_zip", F.trim("zip_code")).withColumn("reported_borough", F.trim("borough"))
             .drop("zip_code", "borough"))
     n = nta.select(F.col("zone_name").alias("neighbourhood"), F.col("boro_name").alias("borough"), "geometry")
-    geocoded = point_in_polygon_join(base, n, "_x", "_y", "within", "left").drop("geometry")
+    geocoded = point_in_polygon_join(base, n, "_x", "_y", "within", "left")
     z = zcta.select(F.col("zone_id").alias("zip_code"), "geometry")
-    geocoded = point_in_polygon_join(geocoded, z, "_x", "_y", "within", "left").drop("geometry")
+    geocoded = point_in_polygon_join(geocoded, z, "_x", "_y", "within", "left")
     flags = row_issue_flags(geocoded).withColumn("unmatched", F.col("neighbourhood").isNull()).checkpoint()
     per_id = flags.groupBy("collision_id").agg(
         F.bool_or("unmatched").alias("unmatched"),

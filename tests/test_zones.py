@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicflow.functions import geometry as geo
+from civicflow.operators.spatial import point_in_polygon_join, zone_cover
 from civicflow.plans import zones, zones_sql
 
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
@@ -119,3 +121,32 @@ def test_region_intersects_cases(spark):
     region = [(0.0, 0.0), (3.0, 0.0), (3.0, 3.0), (0.0, 3.0), (0.0, 0.0)]
     got = {r.zone_id for r in df.filter(geometry_intersects_polygon("geometry", region)).collect()}
     assert got == {"inside", "touching", "around"}
+
+
+def test_cover_stays_small_and_join_equals_testing_every_zone(spark):
+    """Zones from a street corner to a continent, with a hole, and points also on edges and corners."""
+    def ring(x, y, w, h):
+        corners = [(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)]
+        return [(float(a), float(b)) for a, b in corners]
+
+    def star(x, y, r):
+        points = [(x + math.cos(k * math.pi / 7) * r * (1 + k % 2), y + math.sin(k * math.pi / 7) * r * (1 + k % 2)) for k in range(14)]
+        return [*points, points[0]]
+
+    shapes = [[[ring(-50, -40, 100, 80), ring(-10, -10, 20, 20)]], [[star(3, 3, 5.0)]], [[star(20, 20, 0.01)]],
+              [[ring(20, 20, 0.001, 0.3)]], [[star(-30, 10, 2.0)], [ring(30, -30, 1, 1)]], None]
+    zones = spark.createDataFrame([(i, s) for i, s in enumerate(shapes)], f"zone long, geometry {geo.GEOMETRY_TYPE}")
+    rng = random.Random(1)
+    near = [(0, 0, 70), (3, 3, 12), (20, 20, 0.03), (-30, 10, 5), (30, -30, 2)]
+    spots = [(x + rng.uniform(-r, r), y + rng.uniform(-r, r)) for x, y, r in near for _ in range(200)]
+    spots += [(-50.0, 0.0), (-10.0, -10.0), (50.0, 40.0), (20.0, 20.0), (30.5, -30.0), (None, 1.0)]
+    points = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(spots)], "id long, x double, y double")
+    assert zone_cover(zones).groupBy("zone").count().agg(F.max("count")).first()[0] <= 81
+    for predicate, test in (("within", geo.point_strictly_inside), ("intersects", geo.point_intersects)):
+        want = {(r.id, r.zone) for r in points.crossJoin(zones).where(test("geometry", "x", "y")).collect()}
+        inner = point_in_polygon_join(points, zones, "x", "y", predicate, "inner").select("id", "zone").collect()
+        assert len(inner) == len(want) and {(r.id, r.zone) for r in inner} == want
+        left = point_in_polygon_join(points, zones, "x", "y", predicate).collect()
+        inside = {i for i, _ in want}
+        assert {(r.id, r.zone) for r in left} == want | {(i, None) for i in range(len(spots)) if i not in inside}
+        assert point_in_polygon_join(points, zones, "x", "y", predicate, "left_anti").count() == len(spots) - len(inside)
