@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.numeric import to_double
 from civicflow.functions.temporal import combine_date_time, midnight_as_zero, parse_date, repair_century
-from civicflow.functions.text import digits_only, restrict_domain
+from civicflow.functions.text import digits_only, null_sentinels, override_by_key, recode, restrict_domain
 from civicflow.operators import quality
 from civicflow.operators.dedup import drop_ambiguous_keys, first_non_null_attributes
 from civicflow.operators.spatial import point_in_polygon_join
@@ -164,3 +164,40 @@ def complaint_tables(spark: SparkSession, root: str) -> DataFrame:
     nta = read_table(spark, root, "zone_shapes").filter(F.col("layer") == "nta")
     return write_complaint_tables(raw, nta, new_run_dir(spark, "complaints"))["complaints"]
 
+
+
+# Descriptions that stand for no description, and corrected ones.
+UNUSABLE_PD_DESC = ("CRIMINAL DISPOSAL FIREARM 1 &", "UNFINSH FRAME 2", "WEAPONS POSSESSION 1 & 2", "CRIM POS WEAP 4")
+OFFENSE_CORRECTIONS = (
+    ("KIDNAPPING", "KIDNAPPING & RELATED OFFENSES"),
+    ("KIDNAPPING AND RELATED OFFENSES", "KIDNAPPING & RELATED OFFENSES"),
+    ("OTHER STATE LAWS (NON PENAL LA", "OTHER STATE LAWS (NON PENAL LAW)"),
+    ("AGRICULTURE & MRKTS LAW-UNCLASSIFIED", "OTHER STATE LAWS (NON PENAL LAW)"),
+    ("ENDAN WELFARE INCOMP", "OFFENSES RELATED TO CHILDREN"),
+    ("THEFT OF SERVICES", "OTHER OFFENSES RELATED TO THEF"),
+    ("NYS LAWS-UNCLASSIFIED VIOLATION", "OTHER STATE LAWS"),
+    ("FELONY SEX CRIMES", "SEX CRIMES"),
+)
+# Descriptions that follow from the code, whatever the report says.
+DESCRIPTION_BY_CODE = {
+    "ky_cd": {"120": "CHILD ABANDONMENT/NON SUPPORT", "125": "NYS LAWS-UNCLASSIFIED FELONY"},
+    "pd_cd": {"694": "INCEST", "234": "BURGLARY,UNKNOWN TIME"},
+}
+
+
+def complaint_code_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One corrected description for every offence, internal and jurisdiction code, with its complaints."""
+    raw = read_table(spark, root, "complaint_reports")
+    text = {c: null_sentinels(F.trim(c), ["", "(null)"]) for c in (
+        "ky_cd", "ofns_desc", "pd_cd", "pd_desc", "jurisdiction_code", "juris_desc")}
+    described = {
+        "ky_cd": recode(text["ofns_desc"], dict(OFFENSE_CORRECTIONS)),
+        "pd_cd": null_sentinels(text["pd_desc"], UNUSABLE_PD_DESC),
+        "jurisdiction_code": text["juris_desc"],
+    }
+    pairs = F.array(*(F.struct(
+        F.lit(c).alias("code_column"), text[c].alias("code"),
+        (override_by_key(text[c], description, DESCRIPTION_BY_CODE[c]) if c in DESCRIPTION_BY_CODE else description).alias(
+            "description")) for c, description in described.items()))
+    return raw.select(F.inline(pairs)).where("code is not null").groupBy("code_column", "code").agg(
+        F.min("description").alias("description"), F.count("*").alias("complaints"))

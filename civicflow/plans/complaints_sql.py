@@ -97,3 +97,31 @@ SELECT id AS cmplnt_num,
        CASE WHEN coalesce(boro.borough = {_clean('boro_nm')}, false) THEN {num('longitude')} END AS longitude
 FROM pts LEFT JOIN boro USING (rid)
 """
+
+COMPLAINT_CODE_LOOKUP_SQL = """
+WITH trimmed AS (
+  SELECT trim(ky_cd) AS ky, trim(ofns_desc) AS ofns, trim(pd_cd) AS pd, trim(pd_desc) AS pdd,
+         trim(jurisdiction_code) AS ju, trim(juris_desc) AS jud
+  FROM complaint_reports),
+pairs AS (
+  SELECT 'ky_cd' AS code_column, ky AS code, CASE
+      WHEN ky = '120' THEN 'CHILD ABANDONMENT/NON SUPPORT'
+      WHEN ky = '125' THEN 'NYS LAWS-UNCLASSIFIED FELONY'
+      WHEN ofns IN ('KIDNAPPING', 'KIDNAPPING AND RELATED OFFENSES') THEN 'KIDNAPPING & RELATED OFFENSES'
+      WHEN ofns IN ('OTHER STATE LAWS (NON PENAL LA', 'AGRICULTURE & MRKTS LAW-UNCLASSIFIED') THEN 'OTHER STATE LAWS (NON PENAL LAW)'
+      WHEN ofns = 'ENDAN WELFARE INCOMP' THEN 'OFFENSES RELATED TO CHILDREN'
+      WHEN ofns = 'THEFT OF SERVICES' THEN 'OTHER OFFENSES RELATED TO THEF'
+      WHEN ofns = 'NYS LAWS-UNCLASSIFIED VIOLATION' THEN 'OTHER STATE LAWS'
+      WHEN ofns = 'FELONY SEX CRIMES' THEN 'SEX CRIMES'
+      ELSE ofns END AS description FROM trimmed
+  UNION ALL
+  SELECT 'pd_cd', pd, CASE
+      WHEN pd = '694' THEN 'INCEST'
+      WHEN pd = '234' THEN 'BURGLARY,UNKNOWN TIME'
+      WHEN pdd IN ('CRIMINAL DISPOSAL FIREARM 1 &', 'UNFINSH FRAME 2', 'WEAPONS POSSESSION 1 & 2', 'CRIM POS WEAP 4') THEN NULL
+      ELSE pdd END FROM trimmed
+  UNION ALL
+  SELECT 'jurisdiction_code', ju, jud FROM trimmed)
+SELECT code_column, code, min(nullif(nullif(description, ''), '(null)')) AS description, count(*) AS complaints
+FROM pairs WHERE code NOT IN ('', '(null)') GROUP BY 1, 2
+"""

@@ -5,9 +5,9 @@ Status documents carry ``last_updated`` (epoch seconds) and ``data.stations``. T
 document can be fetched twice, files can land hours late, and some payloads are truncated.
 
 Both jobs are restartable from their checkpoint. The ingest job is stateless: each
-micro-batch removes rows already in the table (only the snapshot dates it touches are read)
-before appending, so a replayed batch adds nothing. The hourly rollup keeps its running
-aggregates in streaming state, bounded by a 3-hour watermark, and upserts by key.
+micro-batch rewrites the snapshot dates it adds rows to, without those already in the table, so a
+replayed batch adds nothing and a date stays in one folder. The hourly rollup keeps its running
+aggregates in streaming state, bounded by a 3-hour watermark, and writes an hour when it closes.
 """
 
 from __future__ import annotations
@@ -97,10 +97,14 @@ def _ingest_batch(table_root: str):
         dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
         target = f"{table_root}/stations"
         if versioned.manifest(spark, target) is not None and dates:
-            existing = versioned.read_current(spark, target).filter(F.col("snapshot_date").isin(dates)).select(*KEY)
-            rows = rows.join(existing, list(KEY), "left_anti")
-        if not rows.isEmpty():
-            versioned.write_table(rows, target, "append", partition_by=["snapshot_date"], cluster_by=["station_id"])
+            existing = versioned.read_current(spark, target).filter(F.col("snapshot_date").isin(dates)).select(*ROW_COLUMNS)
+            new = rows.join(existing.select(*KEY), list(KEY), "left_anti")
+            dates = [r[0] for r in new.select("snapshot_date").distinct().collect()]
+            merged = existing.unionByName(new.select(*ROW_COLUMNS)).filter(F.col("snapshot_date").isin(dates))
+        else:
+            merged = rows
+        if dates:
+            versioned.replace_partitions(merged, target, ["snapshot_date"], ["station_id"])
         parsed.unpersist()
         rows.unpersist()
     return run
@@ -175,34 +179,42 @@ def hourly_rollup(files: DataFrame) -> DataFrame:
     return g.select("station_id", F.col("w.start").alias("hour_start"), "snapshots", "avg_bikes", "min_bikes", "max_bikes")
 
 
-ROLLUP_KEY = ("station_id", "hour_start")
+def rollup_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start the hourly rollup: an hour is written once, when the watermark closes it.
 
+    ``table`` is a folder of Parquet files by date. Its log and the checkpoint make a restart go on where the
+    last run ended, also within a batch, so nothing is written or counted twice.
+    """
+    rows = hourly_rollup(stream).withColumn("hour_date", F.to_date("hour_start"))
+    writer = rows.writeStream.outputMode("append").format("parquet").partitionBy("hour_date").option(
+        "checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(table)
 
-def _upsert_batch(table_root: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("hour_date", F.to_date("hour_start")).persist()
-        if versioned.manifest(spark, table_root) is not None:
-            dates = [r[0] for r in rows.select("hour_date").distinct().collect()]
-            old = versioned.read_current(spark, table_root).filter(F.col("hour_date").isin(dates))
-            keep = old.join(rows.select(*ROLLUP_KEY), list(ROLLUP_KEY), "left_anti")
-            rows = keep.unionByName(rows).checkpoint(eager=True)
-        if not rows.isEmpty():
-            versioned.replace_partitions(rows, table_root, ["hour_date"])
-    return run
 
+def closed_hours(files: DataFrame, table: str) -> DataFrame:
+    """The hours that the stream has written so far."""
+    schema = hourly_rollup(files).withColumn("hour_date", F.to_date("hour_start")).schema
+    return files.sparkSession.read.schema(schema).parquet(table).drop("hour_date")
 
-def rollup_stream(stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
-    """Start the hourly rollup: updated hours are upserted by (station, hour)."""
-    writer = (hourly_rollup(stream).writeStream.outputMode("update").foreachBatch(_upsert_batch(table_root))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+def open_hours(files: DataFrame, closed: DataFrame) -> DataFrame:
+    """The hours after the last closed one, as the landed files have them so far.
+
+    Only files fetched since the day before that hour are read.
+    """
+    last = closed.agg(F.max("hour_start")).first()[0]
+    if last is None:
+        return hourly_rollup(files)
+    end = F.lit(last) + F.expr("INTERVAL 1 HOUR")
+    recent = files.where(F.col("fetched_at").cast("timestamp") >= end - F.expr("INTERVAL 1 DAY"))
+    return hourly_rollup(recent).where(F.col("hour_start") >= end)
 
 
 def hourly_station_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Run the streaming hourly rollup over the landed files and return the resulting table."""
+    """Run the streaming rollup over the landed files; hours still open at its end are added from the files."""
     run = new_run_dir(spark, "station_rollup")
-    q = rollup_stream(landed_stream(spark, root), f"{run}/hourly", f"{run}/_checkpoint")
-    q.awaitTermination()
-    return versioned.read_current(spark, f"{run}/hourly").drop("hour_date")
+    rollup_stream(landed_stream(spark, root), f"{run}/hourly", f"{run}/_checkpoint").awaitTermination()
+    files = read_table(spark, root, "station_snapshots")
+    closed = closed_hours(files, f"{run}/hourly")
+    return closed.unionByName(open_hours(files, closed))

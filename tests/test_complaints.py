@@ -13,6 +13,7 @@ ORACLE_CASES = [
     (complaints.complaint_top_offense_trend, complaints_sql.COMPLAINT_TOP_OFFENSE_TREND_SQL),
     (complaints.complaint_key_check, complaints_sql.COMPLAINT_KEY_CHECK_SQL),
     (complaints.complaint_tables, complaints_sql.COMPLAINT_TABLES_SQL),
+    (complaints.complaint_code_lookup, complaints_sql.COMPLAINT_CODE_LOOKUP_SQL),
 ]
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.plans import catalog, catalog_sql, charts, collisions, collisions_sql, fares, fares_sql, grid, listings
+from civicflow.plans import catalog, catalog_sql, charts, collisions, collisions_sql, fares, fares_sql, grid, grid_sql
+from civicflow.plans import listings
 from civicflow.plans import marketplace, marketplace_sql, traffic
+from civicflow.operators.documents import document_fields, parse_documents, write_field_tables
 from civicflow.session import new_run_dir
 from civicflow.sinks import versioned
 from civicflow.sources.lines import file_records, pinned_records, pinned_types, split_fields
@@ -21,6 +25,7 @@ CASES = [
     (collisions.collision_location_mismatch, collisions_sql.COLLISION_LOCATION_MISMATCH_SQL),
     (marketplace.marketplace_flows, marketplace_sql.MARKETPLACE_FLOWS_SQL),
     (snapshots.station_bike_flows, snapshots_sql.STATION_BIKE_FLOWS_SQL),
+    (grid.grid_load_overlay, grid_sql.GRID_LOAD_OVERLAY_SQL),
 ]
 
 
@@ -120,3 +125,43 @@ def test_traffic_means_weigh_times_alike(spark):
 def test_foot_traffic_has_one_row_per_place_and_week(spark, sf001):
     rows = traffic.foot_traffic_weekly(spark, sf001)
     assert rows.count() == rows.select("placekey", "week_start").distinct().count() > 0
+
+
+def test_marked_autumn_hour_and_file_checks(spark):
+    # Made-up loads: of the hour that comes twice only the marked line is there, and another hour is landed twice.
+    lines = landed(spark, {"load_2018": ["hourending,coast,total", "11/04/2018 02:00 DST,1,1", "11/04/2018 04:00,2,2",
+                                         "11/04/2018 04:00,2,2", "soon,3,3"]})
+    rows = grid.load_rows(lines)
+    found = {r[0]: r[1] for r in grid.hourly_loads(rows).select(F.date_format("hour_start", "HH:mm"), "coast").collect()}
+    assert found == {"07:00": 1, "09:00": 2}
+    check = grid.file_checks(rows).first()
+    assert (check.lines, check.repeated_hours, check.unreadable_hours, check.missing_hours) == (4, 1, 1, 8760 - 2)
+
+
+def fields_of(value, names=(), places=()):
+    """The fields of a parsed document, one by one."""
+    if isinstance(value, dict):
+        for name, inner in value.items():
+            yield from fields_of(inner, (*names, name), places)
+    elif isinstance(value, list):
+        for place, inner in enumerate(value):
+            yield from fields_of(inner, names, (*places, place))
+    elif value is not None:
+        text = str(value).lower() if isinstance(value, bool) else value if isinstance(value, str) else None
+        yield ".".join(names), places, text, None if text is not None else float(value)
+
+
+def test_document_fields_equal_walking_each_document(spark, odd):
+    charts.chart_payload_fields(spark, odd)
+    # Made-up documents with odd names, nesting and numbers, and broken ones.
+    texts = ['{"a": {"B c": [1, -2.5e3, null, "x\\u00e9", true, {}, []]}, "": "", "n": 12345678901234567890}', "[[1, [2]], {\"k\": false}]",
+             '{"a": 1', "3", "", None, ' \n{"a": {"b": "1.0"}}', "{}"]
+    rows = spark.createDataFrame([(i % 2, i, t) for i, t in enumerate(texts)] + [(0, 0, texts[0])], "kind int, id int, text string")
+    whole, broken = parse_documents(rows, ["kind", "id"], "text")
+    assert sorted(r.id for r in broken.collect()) == [2, 3, 4, 5]
+    fields = document_fields(whole, ["kind", "id"])
+    found = Counter((r.id, r.path, tuple(r.positions), r.text_value, r.number_value) for r in fields.collect())
+    assert found == Counter((i, *f) for i in (0, 1, 6, 7) for f in fields_of(json.loads(texts[i])))
+    folders = write_field_tables(fields, "kind", ["id"], new_run_dir(spark, "tables"))
+    table = spark.read.parquet(folders[0])
+    assert dict(table.dtypes)["a.b"] == "string" and dict(table.dtypes)["n"] == "double"

@@ -71,3 +71,39 @@ def test_late_file_is_dropped_from_rollup(spark):
     out = snapshots.hourly_rollup(files).collect()
     assert len(out) == 1 and out[0].snapshots == 1 and out[0].max_bikes == 3
     assert files.filter(F.col("feed_name") == "station_status").count() == 2
+
+
+def test_rollup_writes_each_hour_once_across_restarts(spark, tmp_path):
+    landing, table, cp = (str(tmp_path / n) for n in ("landing", "hours", "cp"))
+    start = dt.datetime(2021, 3, 12, tzinfo=dt.timezone.utc)
+
+    def land(hours):
+        rows = []
+        for minute in range(hours[0] * 60, hours[1] * 60, 20):
+            at = start + dt.timedelta(minutes=minute)
+            doc = _doc(int(at.timestamp()), [{"station_id": "a", "num_bikes_available": minute % 7}])
+            rows += [("station_status", (at + dt.timedelta(minutes=late)).replace(tzinfo=None), doc) for late in (1, 5)]
+        _landing(spark, landing, rows)
+
+    for hours in ((0, 5), (5, 9), None):
+        if hours:
+            land(hours)
+        files = spark.read.parquet(landing)
+        stream = spark.readStream.schema(files.schema).parquet(landing)
+        snapshots.rollup_stream(stream, table, cp).awaitTermination()
+        closed = snapshots.closed_hours(files, table)
+        held = [r.hour_start for r in closed.collect()]
+        assert len(held) == len(set(held))
+        both = closed.unionByName(snapshots.open_hours(files, closed)).orderBy("hour_start").collect()
+        assert both == snapshots.hourly_rollup(files).orderBy("hour_start").collect()
+    assert 4 <= len(held) < len(both) == 9
+
+
+def test_a_date_stays_in_one_folder(spark, tmp_path):
+    landing, table, cp = (str(tmp_path / n) for n in ("landing", "table", "cp"))
+    for n in range(3):
+        _landing(spark, landing, [("station_status", dt.datetime(2021, 3, 12, 7, n), _doc(1615530000 + n, [{"station_id": "a"}]))])
+        stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
+        snapshots.ingest_stream(stream, table, cp).awaitTermination()
+    assert len(versioned.manifest(spark, f"{table}/stations")) == 1
+    assert versioned.read_current(spark, f"{table}/stations").count() == 3
