@@ -22,13 +22,14 @@ from civicflow.tables import table_path
 
 #: Bytes of item texts that are searched for in one pass over the documents.
 PASS_BYTES = 8 << 20
+#: An item of up to so many words must stand in a text as a whole: fewer words in a row are common phrases.
+WHOLE = 6
 
 
 class Items:
-    """Items as word numbers, with all their runs of ``seed`` words.
+    """Items as word numbers, with all their runs of ``seed`` words. A shorter item is one run.
 
-    Words that no item has are number 0 and equal nothing. Items of fewer than ``seed`` words have no
-    seeds, so they are never found.
+    Words that no item has are number 0 and equal nothing.
     """
 
     def __init__(self, texts: list[tuple[object, bytes]], seed: int) -> None:
@@ -38,18 +39,21 @@ class Items:
             np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_words(t)], np.int64)
             for _, t in texts
         ]
-        runs = [self.runs(w) for w in self.words]
+        runs = [self.runs(w, min(seed, len(w))) for w in self.words]
+        #: Lengths of runs to look for in a text.
+        self.lengths = sorted({min(seed, len(w)) for w in self.words} - {0})
         codes = np.concatenate([*runs, np.zeros(0, np.int64)])
         order = np.argsort(codes, kind="stable")
         self.codes = codes[order]
         self.item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order]
         self.offset = np.concatenate([*(np.arange(len(r)) for r in runs), np.zeros(0, np.int64)])[order].astype(np.int64)
 
-    def runs(self, numbers: np.ndarray) -> np.ndarray:
-        """A code for every run of ``seed`` words; runs with an unknown word have code -1."""
-        count = max(0, len(numbers) - self.seed + 1)
-        codes, known = np.zeros(count, np.int64), np.ones(count, bool)
-        for k in range(self.seed):
+    @staticmethod
+    def runs(numbers: np.ndarray, length: int) -> np.ndarray:
+        """A code for every run of ``length`` words; runs with an unknown word have code -1."""
+        count = max(0, len(numbers) - length + 1) if length else 0
+        codes, known = np.full(count, length), np.ones(count, bool)
+        for k in range(length):
             part = numbers[k:k + count]
             known &= part > 0
             codes = codes * 1_000_003 + part
@@ -60,13 +64,15 @@ class Items:
         tokens = plain_words(text)
         get = self.numbers.get
         numbers = np.fromiter((get(t, 0) for t in tokens), np.int64, len(tokens))
-        codes = self.runs(numbers)
-        places = np.flatnonzero(codes >= 0)
-        codes = codes[places]
-        at = np.searchsorted(self.codes, codes)
-        shared = (at < len(self.codes)) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes) if len(
-            self.codes) else np.zeros(len(codes), bool)
-        return numbers, places[shared], codes[shared]
+        found = [np.zeros((2, 0), np.int64)]
+        for length in self.lengths:
+            codes = self.runs(numbers, length)
+            places = np.flatnonzero(codes >= 0)
+            codes = codes[places]
+            at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            shared = self.codes[at] == codes
+            found.append(np.stack([places[shared], codes[shared]]))
+        return numbers, *np.concatenate(found, axis=1)
 
 
 def most_score(item: np.ndarray, present: np.ndarray) -> int:
@@ -101,17 +107,20 @@ def leaks_in(items: Items, text: bytes | None, least: float) -> Iterator[tuple[o
 
     Seeds of an item that lie close together are aligned at once, over the words that the item
     could cover with as many added ones as ``least`` allows. Of several places in a text the best,
-    then the first, is returned.
+    then the first, is returned. Fewer than ``WHOLE`` equal words never count, unless they are the whole item.
     """
     numbers, places, codes = items.read(text)
     first, last = np.searchsorted(items.codes, codes), np.searchsorted(items.codes, codes, "right")
     hits = last - first
     rows = np.repeat(first - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
     starts, found = np.repeat(places, hits) - items.offset[rows], items.item[rows]
+    order = np.lexsort([starts, found])
+    starts, found = starts[order], found[order]
+    firsts = np.flatnonzero(np.diff(found, prepend=-1))
     present = np.zeros(len(items.numbers) + 1, bool)
-    for i in np.unique(found):
-        word, own = items.words[i], np.unique(starts[found == i])
-        room = int((1 - least) * len(word)) + 1
+    for i, own in zip(found[firsts], np.split(starts, firsts[1:]), strict=False):
+        word = items.words[i]
+        room, enough = int((1 - least) * len(word)) + 1, max(least * len(word), min(WHOLE, len(word)))
         best = (0, 0, 0)
         for group in np.split(own, np.flatnonzero(np.diff(own) > len(word)) + 1):
             low, high = max(0, int(group[0]) - room), int(group[-1]) + len(word) + room
@@ -119,10 +128,10 @@ def leaks_in(items: Items, text: bytes | None, least: float) -> Iterator[tuple[o
             present[near] = True
             most = most_score(word, present)
             present[near] = False
-            if most <= best[0] or most < least * len(word):
+            if most <= best[0] or most < enough:
                 continue
             score, end = align(word, near)
-            if score > best[0] and score >= least * len(word):
+            if score > best[0] and score >= enough:
                 back, length = align(word[::-1], numbers[low:low + end][::-1])
                 best = (score, low + end - length, low + end - 1)
         if best[0]:
@@ -135,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 3, least: floa
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``,
     ``item_id``, ``score`` (1 for an exact copy) and the copy's first and last word in the document,
     counted from 0; one row per document row and item. Null and empty texts match nothing; items
-    with equal texts are all returned. Items of fewer than ``seed`` words are not searched for.
+    with equal texts are all returned. Items of up to 6 words are only found whole.
 
     Items are broadcast, at most 8 MB of text at a time: a larger benchmark takes more passes over
     the documents.

@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -365,3 +366,25 @@ def test_held_out_rows_follow_the_checksum(spark):
     root = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     for r in language.document_languages(spark, root).collect():
         assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1)
+
+
+def test_short_items_are_found_whole_and_only_then(spark):
+    texts = {1: "Nobody knows what is the matter of France", 2: "He asked: what is the capital of FRANCE, twice.",
+             3: "carpe -- diem", 4: "carpe the diem", 5: None}
+    items = [(1, "What is the capital of France?"), (2, "Carpe diem"), (3, "twice"), (4, "!"), (5, None)]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = contamination.find_leaks(docs, spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.doc_id, r.item_id, r.score, r.first_word, r.last_word) for r in found.collect()) == [
+        (2, 1, 1.0, 2, 7), (2, 3, 1.0, 8, 8), (3, 2, 1.0, 0, 1)]
+
+
+def test_items_that_start_alike_are_found_in_time_that_grows_with_their_number():
+    def seconds(count):
+        rows = [(i, f"answer the next question with one word {i} {i * 7} {i * 11} end {i}".encode()) for i in range(count)]
+        items = contamination.Items(rows, 3)
+        text = b"please answer the next question with one word 5 35 55 end 5"
+        start = time.process_time()
+        assert [leak[0] for leak in contamination.leaks_in(items, text, 0.7)] == [5]
+        return time.process_time() - start
+
+    assert seconds(16_000) < 10 * seconds(4_000)
