@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.util import col
+from civicflow.operators.timeseries import ordered_ranges
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
@@ -43,26 +44,15 @@ def first_non_null_attributes(df: DataFrame, key: str, attrs: Sequence[str], ord
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
-def dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", buckets_by: Column | None = None) -> DataFrame:
+def dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id") -> DataFrame:
     """Zero-based consecutive ids in ``order_by`` order without a single-task global window.
 
-    Rows are ranked inside ordered buckets (by default the first ``order_by`` column), and
-    each bucket's offset is the running count of the buckets before it, computed from the
-    small per-bucket summary. The result is identical to a global ``row_number() - 1``.
+    Rows are numbered within ranges of about equal size; a range starts after the rows of the ranges
+    before it. The result is identical to a global ``row_number() - 1``.
     """
-    order_cols = [F.col(c) for c in order_by]
-    bucket = buckets_by if buckets_by is not None else F.col(order_by[0])
-    with_bucket = df.withColumn("_bucket", bucket)
-    local = with_bucket.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)) - 1
-    )
-    sizes = with_bucket.groupBy("_bucket").count()
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("count").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna({"_offset": 0})
-    return (
-        local.join(offsets, "_bucket")
-        .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_offset")
-    )
+    rows = ordered_ranges(df, order_by)
+    offsets = rows.groupBy(F.col("_range").alias("_part")).count().select(
+        "_part", (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by)) - 1
+    return rows.join(offsets, F.col("_range") == F.col("_part")).select(
+        *df.columns, (F.col("_offset") + place).cast("long").alias(id_col))

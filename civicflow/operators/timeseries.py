@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.util import col
+from civicflow.session import new_run_dir
 
 
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], t: str, bucket: Callable[[Column], Column]) -> DataFrame:
@@ -44,16 +45,45 @@ def daily_spine(df: DataFrame, keys: Sequence[str], d: str) -> DataFrame:
     return r.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(d))
 
 
+def ordered_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` with ``_range``: ordered ranges of about equal size, whatever the values are.
+
+    The rows are written once, so that every step that follows sees the same ranges.
+    """
+    path = new_run_dir(df.sparkSession, "ranges")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def running_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], last: Sequence[str] = (),
+                   total: Sequence[str] = ()) -> DataFrame:
+    """Replace columns by their running value per key: the ``last`` one that is not null, or the ``total`` so far.
+
+    A key's rows may fill many ranges. Each range is scanned on its own; what a key had before the range is
+    found from one row per key and range. So a key with most of the rows is spread over many tasks.
+    """
+    keys, at = list(keys), F.struct(*order)
+    rows = ordered_ranges(df, [*keys, *order])
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*keys, "_range").agg(
+        F.count("*").alias("_rows"), *(F.max_by(c, F.when(F.col(c).isNotNull(), at)).alias(c) for c in last),
+        *(F.sum(c).alias(c) for c in total))
+    parts = parts.select(
+        F.struct(*keys, "_range").alias("_part"), *(F.last(c, ignorenulls=True).over(before).alias(f"_before_{c}") for c in last),
+        *(F.sum(c).over(before).alias(f"_before_{c}") for c in total))
+    joined = rows.join(parts, F.struct(*keys, "_range") == F.col("_part"))
+    out = {c: F.coalesce(F.last(c, ignorenulls=True).over(within), f"_before_{c}") for c in last}
+    for c in total:
+        own = F.sum(c).over(within)
+        out[c] = F.coalesce(own + F.col(f"_before_{c}"), own, f"_before_{c}")
+    return joined.select(*(out.get(c, F.col(c)).alias(c) for c in df.columns))
+
+
 def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], start: dict | None = None) -> DataFrame:
     """Replace nulls by the last earlier non-null value of the key (or ``start`` before any)."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = df
-    for c in cols:
-        filled = F.last(F.col(c), ignorenulls=True).over(w)
-        if start and c in start:
-            filled = F.coalesce(filled, F.lit(start[c]))
-        out = out.withColumn(c, filled)
-    return out
+    filled = running_values(df, keys, order, last=cols)
+    return filled.fillna(start) if start else filled
 
 
 def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str], c: str, clip: bool = True) -> Column:
@@ -66,14 +96,13 @@ def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str], c:
 def as_of_values(events: DataFrame, probes: DataFrame, keys: Sequence[str], t: str, value: str, default=0) -> DataFrame:
     """For every probe ``(keys, t)``, the running ``value`` of the latest event at or before ``t``.
 
-    Events and probes are unioned and ordered by ``(t, is_probe)``, so an event exactly at a
-    probe time counts; ``last(ignorenulls)`` carries the value forward. Probes before the
-    first event get ``default``. This is an as-of join without a range join.
+    Events and probes are unioned and ordered by ``(t, _probe)``, so an event exactly at a
+    probe time counts; the last value is carried forward. Probes before the first event get
+    ``default``. This is an as-of join without a range join.
     """
     keys = list(keys)
-    e = events.select(*keys, col(t).alias("_t"), F.col(value).alias("_v"), F.lit(0).alias("_probe"))
-    p = probes.select(*keys, col(t).alias("_t"), F.lit(None).cast(events.schema[value].dataType).alias("_v"),
-                      F.lit(1).alias("_probe"))
-    w = Window.partitionBy(*keys).orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    u = e.unionByName(p).withColumn("_asof", F.last("_v", ignorenulls=True).over(w))
-    return u.filter(F.col("_probe") == 1).select(*keys, F.col("_t").alias(t), F.coalesce("_asof", F.lit(default)).alias(value))
+    e = events.select(*keys, col(t).alias("_t"), F.lit(0).alias("_probe"), F.col(value).alias("_v"))
+    p = probes.select(*keys, col(t).alias("_t"), F.lit(1).alias("_probe"),
+                      F.lit(None).cast(events.schema[value].dataType).alias("_v"))
+    u = running_values(e.unionByName(p), keys, ["_t", "_probe"], last=["_v"])
+    return u.filter(F.col("_probe") == 1).select(*keys, F.col("_t").alias(t), F.coalesce("_v", F.lit(default)).alias(value))

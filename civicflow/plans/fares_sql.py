@@ -113,6 +113,33 @@ SELECT fl_date, op_unique_carrier, op_carrier_fl_num, origin, dest, sched_dep, d
 FROM t
 """
 
+FLIGHT_PUNCTUALITY_SQL = FLIGHT_LOCAL_TIMES_SQL.replace(
+    "AS fl_date, op_unique_carrier", "AS fl_date, TRY_CAST(cancelled AS DOUBLE) = 1 AS off, op_unique_carrier").replace(
+    "SELECT fl_date, op_unique_carrier, op_carrier_fl_num, origin", ", local AS (SELECT fl_date, off, op_unique_carrier, origin") + """),
+delays AS (
+  SELECT op_unique_carrier AS carrier, CAST(date_trunc('month', fl_date) AS DATE) AS month, coalesce(off, false) AS off,
+         CASE WHEN NOT coalesce(off, false) THEN (((epoch(dep) - epoch(sched_dep)) / 60 + 720) % 1440 + 1440) % 1440 - 720 END AS departure,
+         CASE WHEN NOT coalesce(off, false) THEN (((epoch(arr) - epoch(sched_arr)) / 60 + 720) % 1440 + 1440) % 1440 - 720 END AS arrival
+  FROM local WHERE fl_date IS NOT NULL)
+SELECT carrier, month, count(*), count(*) FILTER (WHERE off), avg(departure), avg(arrival), avg(CAST(arrival < 15 AS INT))
+FROM delays GROUP BY 1, 2
+"""
+
+FARE_PAIR_REPORT_SQL = """
+WITH f AS (
+  SELECT year, quarter, least(origin, dest) AS a1, greatest(origin, dest) AS a2, tk_carrier AS c,
+         CAST(sum(passengers) AS DOUBLE) AS p, CAST(sum(passengers * CAST(mkt_fare AS DECIMAL(18, 4))) AS DOUBLE) AS v
+  FROM (SELECT DISTINCT * FROM market_fares) WHERE mkt_fare > 0 GROUP BY ALL),
+pairs AS (SELECT year, quarter, a1, a2, sum(p) AS p, sum(v) AS v FROM f GROUP BY ALL),
+carriers AS (SELECT *, round(v / p, 9) AS fare FROM f WHERE c NOT IN ('--', '99') AND p > 0),
+big AS (SELECT DISTINCT ON (year, quarter, a1, a2) * FROM carriers ORDER BY year, quarter, a1, a2, p DESC, c),
+low AS (SELECT DISTINCT ON (year, quarter, a1, a2) * FROM carriers ORDER BY year, quarter, a1, a2, fare, c)
+SELECT year, quarter, a1, a2, 10 * x.p / days, 10 * x.p / days >= 10, CASE WHEN x.p > 0 THEN x.v / x.p END,
+       b.c, 100 * b.p / x.p, b.fare, l.c, 100 * l.p / x.p, l.fare
+FROM (SELECT *, date_diff('day', make_date(year, 3 * quarter - 2, 1), make_date(year, 3 * quarter - 2, 1) + INTERVAL 3 MONTH) AS days FROM pairs) x
+LEFT JOIN big b USING (year, quarter, a1, a2) LEFT JOIN low l USING (year, quarter, a1, a2)
+"""
+
 # Fields of a landed line: quotes around a field are not part of it, and no field holds a comma.
 _FILES_CTE = """
 parsed AS (

@@ -60,8 +60,7 @@ def build_tables(raw_with_pos: DataFrame) -> dict[str, DataFrame]:
     restaurants = first_non_null_attributes(kept, "camis", RESTAURANT_ATTRS, ["_file", "_pos"])
     insp = kept.groupBy("camis", F.col("_date").alias("inspection_date"), "inspection_type").agg(
         F.max("_score").alias("score"), F.min("grade").alias("grade"))
-    insp = dense_ids(insp, ["camis", "inspection_date", "inspection_type"], "inspection_id",
-                     buckets_by=F.substring("camis", 1, 6))
+    insp = dense_ids(insp, ["camis", "inspection_date", "inspection_type"], "inspection_id")
     inspections = insp.select("inspection_id", "camis", "inspection_date",
                               short_type(F.col("inspection_type")).alias("inspection_type"), "score", "grade")
     keyed = kept.join(insp.select("inspection_id", "camis", "inspection_date", "inspection_type"),

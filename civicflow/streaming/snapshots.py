@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.operators.reshape import signed_flows
+from civicflow.operators.timeseries import consecutive_pairs
 from civicflow.session import new_run_dir
 from civicflow.sinks import versioned
 from civicflow.tables import read_table, table_path
@@ -159,6 +160,37 @@ def station_bike_flows(spark: SparkSession, root: str) -> DataFrame:
     return bike_flows(snapshot_rows(read_table(spark, root, "station_snapshots")))
 
 
+def outage_times(rows: DataFrame) -> DataFrame:
+    """Seconds per station and local date that were observed, without bikes, and without free docks.
+
+    A station's counts hold until its next row, however late that is; the last row holds for no time.
+    """
+    held = rows.where("station_id is not null and last_updated is not null").select(
+        "station_id", "last_updated", (F.col("num_bikes_available") == 0).alias("empty"),
+        (F.col("num_docks_available") == 0).alias("full"))
+    pairs = consecutive_pairs(held, ["station_id"], "last_updated", lambda t: F.date_trunc("month", t))
+    spans = held.join(pairs, ["station_id", "last_updated"])
+
+    def local_date(instant: str) -> Column:
+        return F.to_date(F.from_utc_timestamp(instant, LOCAL_ZONE))
+
+    def midnight(date: Column) -> Column:
+        return F.to_utc_timestamp(date.cast("timestamp"), LOCAL_ZONE)
+
+    days = spans.withColumn("local_date", F.explode(F.sequence(local_date("last_updated"), local_date("next_last_updated"))))
+    start = F.greatest("last_updated", midnight(F.col("local_date")))
+    end = F.least("next_last_updated", midnight(F.date_add("local_date", 1)))
+    days = days.withColumn("s", F.unix_seconds(end) - F.unix_seconds(start)).where("s > 0")
+    return days.groupBy("station_id", "local_date").agg(
+        F.sum("s").alias("observed_s"),
+        *(F.sum(F.when(F.col(c), F.col("s")).otherwise(0)).alias(f"{c}_s") for c in ("empty", "full")))
+
+
+def station_outages(spark: SparkSession, root: str) -> DataFrame:
+    """How long each station had no bikes or no free docks, per day in the city's time zone."""
+    return outage_times(snapshot_rows(read_table(spark, root, "station_snapshots")))
+
+
 def on_time(files: DataFrame) -> Column:
     """A file counts only when fetched at most the lateness allowance after its document time."""
     return F.col("fetched_at").cast("timestamp") <= F.timestamp_seconds("doc.last_updated") + F.expr(f"INTERVAL {LATENESS}")

@@ -65,3 +65,23 @@ SELECT station_id, date_trunc('hour', last_updated) AS hour_start,
        CAST(coalesce(sum(greatest(change, 0)) FILTER (WHERE change IS NOT NULL), 0) AS BIGINT) AS bikes_returned
 FROM changes GROUP BY 1, 2
 """
+
+STATION_OUTAGES_SQL = f"""
+WITH {ENTRIES_CTE},
+spans AS (
+  SELECT station_id, last_updated AS a, lead(last_updated) OVER (PARTITION BY station_id ORDER BY last_updated) AS b,
+         num_bikes_available AS bikes, num_docks_available AS docks
+  FROM rows WHERE station_id IS NOT NULL),
+days AS (
+  SELECT *, unnest(generate_series(date_trunc('day', timezone('America/New_York', timezone('UTC', a))),
+                                   timezone('America/New_York', timezone('UTC', b)), INTERVAL 1 DAY)) AS d
+  FROM spans WHERE b IS NOT NULL),
+parts AS (
+  SELECT station_id, CAST(d AS DATE) AS local_date, bikes, docks,
+         epoch(least(b, timezone('UTC', timezone('America/New_York', d + INTERVAL 1 DAY))))
+         - epoch(greatest(a, timezone('UTC', timezone('America/New_York', d)))) AS s
+  FROM days)
+SELECT station_id, local_date, CAST(sum(s) AS BIGINT), CAST(coalesce(sum(s) FILTER (WHERE bikes = 0), 0) AS BIGINT),
+       CAST(coalesce(sum(s) FILTER (WHERE docks = 0), 0) AS BIGINT)
+FROM parts WHERE s > 0 GROUP BY 1, 2
+"""

@@ -35,7 +35,7 @@ def test_score_by_cuisine_with_low_threshold(spark, sf001, duck, same_rows):
 
 def test_dense_ids_match_global_order(spark):
     df = spark.createDataFrame([(f"{k:03d}", d) for k in range(50) for d in range(k % 4)], "k string, d int")
-    got = dense_ids(df, ["k", "d"], "id", buckets_by=F.substring("k", 1, 2)).orderBy("id").collect()
+    got = dense_ids(df, ["k", "d"], "id").orderBy("id").collect()
     assert [r.id for r in got] == list(range(len(got)))
     assert [(r.k, r.d) for r in got] == sorted((r.k, r.d) for r in got)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.plans import catalog, catalog_sql, charts, collisions, collisions_sql, fares, fares_sql, grid, grid_sql
-from civicflow.plans import listings
+from civicflow.plans import flights, listings
 from civicflow.plans import marketplace, marketplace_sql, traffic
 from civicflow.operators.documents import document_fields, parse_documents, write_field_tables
 from civicflow.session import new_run_dir
@@ -25,7 +25,10 @@ CASES = [
     (collisions.collision_location_mismatch, collisions_sql.COLLISION_LOCATION_MISMATCH_SQL),
     (marketplace.marketplace_flows, marketplace_sql.MARKETPLACE_FLOWS_SQL),
     (snapshots.station_bike_flows, snapshots_sql.STATION_BIKE_FLOWS_SQL),
+    (snapshots.station_outages, snapshots_sql.STATION_OUTAGES_SQL),
     (grid.grid_load_overlay, grid_sql.GRID_LOAD_OVERLAY_SQL),
+    (fares.fare_pair_report, fares_sql.FARE_PAIR_REPORT_SQL),
+    (flights.flight_punctuality, fares_sql.FLIGHT_PUNCTUALITY_SQL),
 ]
 
 

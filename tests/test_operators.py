@@ -10,6 +10,7 @@ from civicflow.functions.temporal import parse_hour_ending, round_to_unit, times
 from civicflow.functions.text import bucketize, json_field, override_by_key
 from civicflow.operators import quality, reshape
 from civicflow.operators.dedup import dedup_keep_first, drop_ambiguous_keys
+from civicflow.operators.timeseries import as_of_values, forward_fill, running_values
 
 
 def test_keep_first_and_drop_ambiguous(spark):
@@ -94,3 +95,21 @@ def test_two_stage_mean_and_profile(spark):
     r = reshape.two_stage_mean(df, "seg", "t", "vol", F.year("t")).first()
     assert r.mean_vol == 22.5
     assert reshape.seasonal_profile(df, "t", ["vol"]).first().mean_vol == 20.0
+
+
+def test_running_values_of_a_key_with_most_rows(spark):
+    rows = [("hot" if i % 9 else f"k{i % 5}", (i * 7919) % 1000, None if i % 3 else i, None if i % 4 == 1 else i % 10) for i in range(1000)]
+    df = spark.createDataFrame([*rows, (None, 1, 5, 5), (None, 2, None, 1)], "k string, t int, v int, n int")
+    want, last, total = {}, {}, {}
+    for k, t, v, n in sorted([*rows, (None, 1, 5, 5), (None, 2, None, 1)], key=lambda r: r[1]):
+        last[k] = v if v is not None else last.get(k)
+        total[k] = total.get(k) if n is None else (total.get(k) or 0) + n
+        want[k, t] = last[k], total[k]
+    found = running_values(df, ["k"], ["t"], last=["v"], total=["n"]).collect()
+    assert len(found) == len(want) and {(r.k, r.t): (r.v, r.n) for r in found} == want
+    filled = forward_fill(df, ["k"], ["t"], ["v"], {"v": -1}).collect()
+    assert {(r.k, r.t): r.v for r in filled} == {at: -1 if v is None else v for at, (v, _) in want.items()}
+    probes = df.where("k is not null").select("k", (F.col("t") + 1).alias("t")).distinct()
+    events = {k: sorted((t, v) for q, t, v, _ in rows if q == k and v is not None) for k in last}
+    for r in as_of_values(df, probes, ["k"], "t", "v").collect():
+        assert r.v == ([0] + [v for t, v in events[r.k] if t <= r.t])[-1]
