@@ -36,7 +36,7 @@ BAND = 1.25
 SKETCH = 2048
 #: Sets that are connected by signatures are compared with each other once, if they are no more than this; in
 #: larger clusters, the sets behind each signature are.
-CLUSTER = 1 << 16
+CLUSTER = 1 << 10
 #: Sets that a task remembers, to sign equal documents once.
 REMEMBERED = 1 << 18
 
