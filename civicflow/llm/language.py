@@ -79,21 +79,28 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[bytes], labels: list[str], steps: int = 1000, batch: int = 64, seed: int = 7) -> ByteNetwork:
-    """Fit the network with Adam. Some windows are shortened, so short texts are known too."""
+    """Fit the network with Adam. Some windows are shortened, so short texts are known too.
+
+    Each step draws texts, then a window of each, so that a long text does not count more than others.
+    """
     network = ByteNetwork(sorted(set(labels)), seed)
     if not texts:
         return network
     windows, owner = cut(texts)
     number = {name: i for i, name in enumerate(network.languages)}
+    full = np.flatnonzero((windows[:, :8] > 0).all(axis=1))
+    full = full if len(full) else np.arange(len(windows))
+    owner = owner[full]
     target = np.array([number[x] for x in labels])[owner]
-    full = (windows[:, :8] > 0).all(axis=1)
-    windows, target = (windows[full], target[full]) if full.any() else (windows, target)
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    held = np.diff(first, append=len(owner))
     rng = np.random.default_rng(seed)
     values = network.parameters()
     mean, square = ([np.zeros_like(v) for v in values] for _ in range(2))
     for step in range(1, steps + 1):
-        chosen = rng.integers(0, len(windows), batch)
-        part = windows[chosen].copy()
+        drawn = rng.integers(0, len(first), batch)
+        chosen = first[drawn] + rng.integers(0, held[drawn])
+        part = windows[full[chosen]]
         for row in range(0, batch, 4):
             part[row, rng.integers(12, WINDOW):] = 0
         rate = 0.01 * min(1.0, 2 * (1 - step / (steps + 1)))
@@ -155,17 +162,19 @@ def reader(parameters: tuple) -> Reader:
 
 
 def labelled_sample(docs: DataFrame, per_language: int) -> tuple[list[bytes], list[str]]:
-    """Four excerpts from each of at most about ``per_language`` texts of every language."""
+    """At most about ``per_language`` different texts of every language, whole.
+
+    Texts that repeat count once, so they neither fill the sample nor take a language out of it.
+    """
     known = docs.where("lang is not null and length(text) > 0").select("text", "lang")
-    counts = known.groupBy("lang").count().collect()
+    draw = F.xxhash64("text", "lang")
+    counts = known.groupBy("lang").agg(F.approx_count_distinct(draw, 0.02).alias("texts")).collect()
     if not counts:
         return [], []
-    part = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))))
-    chance = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) / 1_000_000
-    room = F.greatest(F.length("text") - WINDOW, F.lit(0))
-    excerpts = F.array(*(F.substring("text", F.floor(room * k / 3).cast("int") + 1, F.lit(WINDOW)) for k in range(4)))
-    rows = known.where(chance < part[F.col("lang")]).select(F.array_distinct(excerpts).alias("texts"), "lang").collect()
-    pairs = sorted((t.encode().lower(), r["lang"]) for r in rows for t in r["texts"])
+    part = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / max(1, r["texts"])))))
+    chance = F.pmod(draw, F.lit(1_000_000)) / 1_000_000
+    rows = known.where(chance < part[F.col("lang")]).distinct().collect()
+    pairs = sorted((r["text"].encode().lower(), r["lang"]) for r in rows)
     return [t for t, _ in pairs], [x for _, x in pairs]
 
 
@@ -175,7 +184,7 @@ def identify_languages(
     """Predict the language of every whole ``text`` of ``docs``.
 
     The network learns from ``text`` and ``lang`` of rows where ``learn`` is true and ``lang`` is not null,
-    a sample of at most about ``per_language`` rows of each language. Returns the columns ``keep``, then
+    a sample of at most about ``per_language`` different texts of each language. Returns the columns ``keep``, then
     ``lang_pred`` (a learned language, or ``und`` for a null text or one without a letter) and ``score``,
     the mean probability of that language (0 for ``und``). Without rows to learn from all is ``und``.
     Rows with equal texts get equal results.

@@ -151,41 +151,67 @@ class NoticeClassifier:
             return None
         return self.families[best] if likeness >= 0.6 else UNKNOWN, float(chance[best]), likeness
 
+    def notices(self, lines: list[bytes]) -> Iterator[tuple[int, bytes, str, float, float, int]]:
+        """First line, text, family, probability, likeness and number of lines of every notice.
+
+        Lines whose licence is known alone are notices of their own. The others between these and blank lines are
+        judged together, as a wrapped notice; if they name no licence, each counts for itself.
+        """
+        block: list[tuple[int, list[bytes], tuple | None]] = []
+        for number, line in enumerate([*lines, b""]):
+            words = plain_words(line)
+            alone = self.judge(words) if words else None
+            named = alone is not None and alone[0] != UNKNOWN
+            if words and not named:
+                block.append((number, words, alone))
+                continue
+            if block:
+                first, count = block[0][0], len(block)
+                whole = self.judge([w for _, own, _ in block for w in own]) if count > 1 else None
+                if whole and whole[0] != UNKNOWN:
+                    yield first, b"\n".join(lines[first:first + count]), *whole, count
+                else:
+                    yield from ((n, lines[n], *found, 1) for n, _, found in block if found)
+                block = []
+            if named:
+                yield number, line, *alone, 1
+
 
 def find_notices(docs: DataFrame, ordinary: int = 4000) -> DataFrame:
-    """Licence notices in every whole ``text`` of ``docs``, one row for each paragraph that is one.
+    """Licence notices in every whole ``text`` of ``docs``, one row for each.
 
-    Returns ``doc_id``, ``paragraph`` (from 0, paragraphs are lines), ``notice`` (its text), ``license`` (an SPDX
-    identifier, or ``unknown``), ``probability`` and ``likeness`` to the nearest template. The classifier
-    learns ordinary text from at most about ``ordinary`` documents' first paragraphs. Null and
+    Returns ``doc_id``, ``paragraph`` (the notice's first line, from 0), ``notice`` (its text), ``license`` (an SPDX
+    identifier, or ``unknown``), ``probability``, ``likeness`` to the nearest template and ``lines``, how many lines
+    the notice takes. A notice stands on one line, or is wrapped over neighbouring lines without a blank one. The
+    classifier learns ordinary text from one line each of at most about ``ordinary`` documents. Null and
     empty texts have no notices; a notice that repeats is returned each time.
     """
     rows = docs.select("doc_id", "text")
     share = ordinary / max(ordinary, rows.count())
     sampled = rows.where((F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000) < share)
-    lines = sampled.select(F.substring_index("text", "\n", 1).alias("line")).where("line <> ''").distinct().collect()
-    model = NoticeClassifier(sorted(r["line"].encode()[:2000] for r in lines))
+    lines = sampled.select(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "").alias("lines"), F.xxhash64("text").alias("draw"))
+    lines = lines.where("size(lines) > 0").selectExpr("lines[pmod(draw div 1000000, size(lines))] as line").distinct().collect()
+    model = NoticeClassifier(sorted(r["line"].encode() for r in lines))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = shared.value.judge
+        notices = shared.value.notices
         for batch in slices(batches):
             at, found = [], []
             for i, text in enumerate(utf8(batch["text"])):
-                for number, line in enumerate((text or b"").split(b"\n")):
-                    if notice := judge(plain_words(line)):
-                        at.append(i)
-                        found.append((number, line, *notice))
-            columns = zip(*found, strict=True) if found else [[]] * 5
-            kinds = [pa.int64(), pa.binary(), pa.string(), pa.float64(), pa.float64()]
+                for notice in notices((text or b"").split(b"\n")):
+                    at.append(i)
+                    found.append(notice)
+            columns = zip(*found, strict=True) if found else [[]] * 6
+            kinds = [pa.int64(), pa.binary(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
             number, line, *rest = (pa.array(c, k) for c, k in zip(columns, kinds, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(at, pa.int64())), number, line.cast(pa.string()), *rest],
-                ["doc_id", "paragraph", "notice", "license", "probability", "likeness"])
+                ["doc_id", "paragraph", "notice", "license", "probability", "likeness", "lines"])
 
     return rows.mapInArrow(
-        run, f"doc_id {kind}, paragraph long, notice string, license string, probability double, likeness double")
+        run, f"doc_id {kind}, paragraph long, notice string, license string, probability double, likeness double, lines long")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow.llm.batches import Remembered, add_text_columns, plain_words, slices, utf8
 from civicflow.llm.linear import SparseRows, fit_logistic, sigmoid
@@ -116,8 +117,9 @@ def loaded(content: tuple) -> ToxicityChain:
 def training_rows(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], per_class: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels of a bounded sample: at most ``per_class`` rows with each category set and
-    as many with none. Only the ids of the sample are broadcast to the documents."""
+    """Features and labels of a bounded sample: at most ``per_class`` ids with each category set and
+    as many with none. Only the ids of the sample are broadcast to the documents. If documents share
+    an id, one of them is learned from."""
     known = labels.where(F.expr(" and ".join(f"{c} is not null" for c in ["doc_id", *categories])))
     known = known.groupBy("doc_id").agg(*(F.max(F.col(c).cast("int")).alias(c) for c in categories))
     none = " and ".join(f"{c} = 0" for c in categories)
@@ -125,15 +127,17 @@ def training_rows(
     chosen = known.where(none).orderBy(*order).limit(per_class)
     for c in categories:
         chosen = chosen.union(known.where(F.col(c) == 1).orderBy(*order).limit(per_class))
-    names = ", ".join(f"{c} int" for c in categories)
+    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.IntegerType()) for c in categories),
+                           T.StructField("features", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             packed = [np.array(sorted(text_features(t)), np.uint32).tobytes() for t in utf8(batch["text"])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(packed, pa.binary())], [*categories, "features"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(packed, pa.binary())], schema.names)
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").select("text", *categories)
-    found = rows.mapInArrow(run, f"{names}, features binary").toArrow().to_pylist()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
+    rows = rows.select("text", "doc_id", *categories).mapInArrow(run, schema)
+    found = rows.groupBy("doc_id", *categories).agg(F.min("features").alias("features")).toArrow().to_pylist()
     found.sort(key=lambda r: zlib.crc32(r["features"]))
     return ([np.frombuffer(r["features"], np.uint32) for r in found],
             np.array([[r[c] for c in categories] for r in found], float).reshape(len(found), len(categories)))
@@ -145,16 +149,17 @@ def score_toxicity(
     categories: Sequence[str] = ("toxic",),
     per_class: int = 3000,
     keep: Sequence[str] = ("doc_id",),
+    features: int = 4000,
 ) -> DataFrame:
     """Probabilities of every category for every whole ``text`` of ``docs``.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category, in the chain's order; it may cover any
     part of ``docs``. Returns the columns ``keep`` and a double column ``<category>_score`` for each
     category. The chain learns from at most ``per_class`` rows of each category and as many without
-    any. Null and empty texts have no words and get what the constants say; without labels every
-    probability is 0.5.
+    any, and weighs the ``features`` words and beginnings of words that tell the categories apart best. Null
+    and empty texts have no words and get what the constants say; without labels every probability is 0.5.
     """
-    keys, weights, links = fit_chain(*training_rows(docs, labels, categories, per_class))
+    keys, weights, links = fit_chain(*training_rows(docs, labels, categories, per_class), features=features)
     shared = docs.sparkSession.sparkContext.broadcast(
         (keys.tobytes(), weights.tobytes(), tuple(x.tobytes() for x in links)))
 

@@ -256,6 +256,34 @@ def test_licence_notices(spark, odd_docs, no_docs):
     assert licenses.find_notices(no_docs).count() == 0
 
 
+def test_wrapped_licence_notices(spark):
+    """The notices around the licence names are made up for the test."""
+    texts = [
+        "Intro\n\nThis program is free software\nunder the terms of the GNU Affero\nGeneral Public License.\n\nEnd",
+        "You may not use this file except\nin compliance with the Apache License.\nReleased under the MIT License.\nA road.",
+        "Redistribution and use in source and binary\nforms, with or without modification, are permitted.",
+        "The road was wet.\nWe may use it in source\nand in spring.",
+    ]
+    ordinary = spark.read.parquet(landed("documents")).select("doc_id", "text").where("text not like '%icense%'")
+    docs = ordinary.union(spark.createDataFrame([(-i - 1, t) for i, t in enumerate(texts)], ordinary.schema))
+    found = licenses.find_notices(docs).where("doc_id < 0").collect()
+    assert sorted((-r.doc_id - 1, r.paragraph, r.lines, r.license) for r in found) == [
+        (0, 2, 3, "AGPL-3.0"), (1, 0, 2, "Apache-2.0"), (1, 2, 1, "MIT"), (2, 0, 2, "BSD-3-Clause")]
+
+
+def test_repeated_texts_leave_every_language_in_the_sample(spark):
+    rows = [("the same english text", "en")] * 3000 + [(f"der Text {i}", "de") for i in range(300)]
+    texts, labels = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string"), 100)
+    assert labels.count("en") == 1 and 50 < labels.count("de") < 160 and len(set(texts)) == len(texts)
+
+
+def test_repeated_ids_do_not_exceed_the_sample(spark):
+    docs = spark.createDataFrame([(i % 3, f"text {i}") for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int")
+    features, known = toxicity.training_rows(docs, labels, ("toxic",), 10)
+    assert len(features) == 3 and known.sum() == 1
+
+
 def cheapest(roles):
     """Least cost over all ways to give every turn a role, by trying each."""
     best = math.inf
@@ -355,6 +383,20 @@ def test_pipeline_drops_copies_and_leaks_by_row(spark, tmp_path):
     assert sorted(left) == [("a", 1), ("b", None), ("c", 1), ("d", 5)]
 
 
+def test_pipeline_takes_columns_named_like_its_own(spark, tmp_path):
+    root = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    docs, more = spark.read.parquet(f"{root}/documents.parquet"), tmp_path / "more"
+    for name in ("score", "lang_pred", "toxic", "toxic_score", "row", "row_id", "kept_row", "n_tokens", "token_ids", "decoded"):
+        docs = docs.withColumn(name, F.lit("x"))
+    docs.write.parquet(f"{more}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{more}/{name}.parquet")
+    first = corpus_pipeline.keep_known_languages(spark, docs, str(more))
+    assert first.columns == docs.columns and first.where("score <> 'x' or row <> 'x'").count() == 0
+    plain, extra = (sorted(r.doc_id for r in corpus_pipeline.run(spark, f).collect()) for f in (root, str(more)))
+    assert plain == extra
+
+
 def test_token_digests_are_those_of_the_text(spark):
     root = os.environ["TEST_DATA_DIR"] + "/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
