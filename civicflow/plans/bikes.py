@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.numeric import to_double, to_long
 from civicflow.functions.temporal import parse_timestamp_ntz
 from civicflow.functions.text import null_sentinels, strip_trailing_zero_fraction
+from civicflow.operators.ranges import range_lookup
 from civicflow.plans import weather
 from civicflow.session import new_run_dir
 from civicflow.tables import read_table
@@ -131,24 +132,20 @@ def trip_station_counts(spark: SparkSession, root: str, k: int = 10) -> DataFram
                       "start_station_id", "trips", "avg_duration_s")
 
 
-def bike_model(bike_id: Column) -> Column:
-    """Model of a bike from its id: prefix rules first, then inclusive numeric ranges, else null."""
-    n = F.when(bike_id.rlike(r"^\d+$"), bike_id.try_cast("long"))
-    expr = None
-    for prefix, model in BIKE_MODEL_PREFIXES:
-        cond = bike_id.startswith(prefix)
-        expr = F.when(cond, F.lit(model)) if expr is None else expr.when(cond, F.lit(model))
-    for lo, hi, model in BIKE_MODEL_RANGES:
-        expr = expr.when(n.between(lo, hi), F.lit(model))
-    return expr
+def bike_models(bikes: DataFrame) -> DataFrame:
+    """``bikes`` with the ``model`` of each ``bike_id``: by prefix first, then by numeric range, else null."""
+    ranges = bikes.sparkSession.createDataFrame(BIKE_MODEL_RANGES, "low long, high long, by_number string")
+    number = F.when(F.col("bike_id").rlike(r"^\d+$"), F.col("bike_id").try_cast("long"))
+    found = range_lookup(bikes.withColumn("number", number), "number", ranges)
+    by_prefix = F.coalesce(*(F.when(F.col("bike_id").startswith(p), F.lit(m)) for p, m in BIKE_MODEL_PREFIXES))
+    return found.select(*bikes.columns, F.coalesce(by_prefix, "by_number").alias("model"))
 
 
 def bike_model_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Trips and distinct bikes per bike model for old-era trips."""
     raw = read_table(spark, root, "bike_trips").filter(F.col("starttime").isNotNull())
-    bid = F.regexp_replace(F.trim("bikeid"), r"\.0$", "")
-    df = raw.select(bid.alias("bike_id")).withColumn("model", bike_model(F.col("bike_id")))
-    return df.groupBy("model").agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("bike_id").alias("bikes"))
+    bikes = raw.groupBy(F.regexp_replace(F.trim("bikeid"), r"\.0$", "").alias("bike_id")).agg(F.count("*").alias("trips"))
+    return bike_models(bikes).groupBy("model").agg(F.sum("trips").alias("trips"), F.count("bike_id").alias("bikes"))
 
 
 def trip_weather_join(spark: SparkSession, root: str) -> DataFrame:

@@ -376,19 +376,13 @@ def bond_yield_curve(spark: SparkSession, root: str) -> DataFrame:
 def pairwise_correlation(series: DataFrame, universe: DataFrame, min_periods: int = 50) -> DataFrame:
     """Pearson correlation for every pair of securities in ``universe`` over shared dates.
 
-    ``series`` is ``(cusip, trade_date, price)``. The cost is quadratic in the universe size
-    per date, which is why a universe is required. Pairs are formed by a self-join on date
-    and reduced with partial aggregation; null below ``min_periods`` or for a constant side. Pairs
+    ``series`` is ``(cusip, trade_date, price)``. The result has a row for every pair, so its size is quadratic in
+    the universe, which is why one is required. Null below ``min_periods`` or for a constant side. Pairs
     without a shared date are there with zero ``shared_days``.
     """
-    s = series.join(universe.select("cusip"), "cusip", "left_semi")
-    a = s.select(F.col("cusip").alias("cusip_a"), "trade_date", F.col("price").alias("x"))
-    b = s.select(F.col("cusip").alias("cusip_b"), "trade_date", F.col("price").alias("y"))
-    pairs = a.join(b, "trade_date").filter(F.col("cusip_a") < F.col("cusip_b"))
-    shared = stats.correlation_by(pairs, ["cusip_a", "cusip_b"], "x", "y", min_periods).withColumnRenamed("n", "shared_days")
-    ids = universe.select("cusip")
-    every = ids.toDF("cusip_a").join(ids.toDF("cusip_b"), F.col("cusip_a") < F.col("cusip_b"))
-    return every.join(shared, ["cusip_a", "cusip_b"], "left").fillna(0, ["shared_days"])
+    found = stats.pairwise_correlation(series.select("cusip", "trade_date", "price").toDF("id", "day", "value"),
+                                       universe.select("cusip").distinct().toDF("id"), min_periods)
+    return found.withColumnsRenamed({"id_a": "cusip_a", "id_b": "cusip_b"})
 
 
 def bond_pairwise_correlation(spark: SparkSession, root: str) -> DataFrame:

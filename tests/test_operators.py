@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import itertools
+import random
+import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicflow.functions.temporal import parse_hour_ending, round_to_unit, timestamp_from_parts
 from civicflow.functions.text import bucketize, json_field, override_by_key
-from civicflow.operators import quality, reshape
+from civicflow.operators import quality, reshape, stats
 from civicflow.operators.dedup import dedup_keep_first, drop_ambiguous_keys
+from civicflow.operators.ranges import range_lookup
 from civicflow.operators.timeseries import as_of_values, forward_fill, running_values
 
 
@@ -113,3 +119,55 @@ def test_running_values_of_a_key_with_most_rows(spark):
     events = {k: sorted((t, v) for q, t, v, _ in rows if q == k and v is not None) for k in last}
     for r in as_of_values(df, probes, ["k"], "t", "v").collect():
         assert r.v == ([0] + [v for t, v in events[r.k] if t <= r.t])[-1]
+
+
+def test_exact_quantiles_of_uneven_values(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, 5.0, rng.random(), rng.lognormvariate(0, 9), -1e308, 1e308]), float(i % 7)) for i in range(3000)]
+    rows += [(float("nan"), None), (float("inf"), None)]
+    df = spark.createDataFrame([(*r, None) for r in rows], "a double, b double, none double")
+    found = {r.measure: r for r in stats.describe(df, ["a", "b", "none"]).collect()}
+    assert set(found) == {"a", "b"}
+    for i, name in enumerate("ab"):
+        values = sorted(r[i] for r in rows if r[i] is not None and abs(r[i]) < float("inf"))
+        assert (found[name]["count"], found[name]["min"], found[name]["max"]) == (len(values), values[0], values[-1])
+        for q, column in ((0.25, "q25"), (0.5, "median"), (0.75, "q75")):
+            at = (len(values) - 1) * q
+            low, high = values[int(at)], values[-int(-at // 1)]
+            assert found[name][column] == pytest.approx(low + (high - low) * (at % 1))
+
+
+def test_blocks_of_series_correlate_like_single_pairs(spark):
+    rng = random.Random(5)
+    start = dt.date(2024, 1, 1)
+    series = {f"s{i}": {d: 100 + round(rng.gauss(0, 1), 3) for d in range(40) if rng.random() < 0.6} for i in range(9)}
+    series |= {"flat": dict.fromkeys(range(30), 99.1), "step": {d: 99.1 if d < 30 else 5.0 for d in range(40)}, "empty": {}}
+    rows = [(i, start + dt.timedelta(d), v) for i, own in series.items() for d, v in own.items()]
+    ids = spark.createDataFrame([(i,) for i in series], "id string")
+    found = stats.pairwise_correlation(spark.createDataFrame(rows, "id string, day date, value double"), ids, 5, block=4)
+    found = {(r.id_a, r.id_b): r for r in found.collect()}
+    assert set(found) == set(itertools.combinations(sorted(series), 2))
+    for (a, b), row in found.items():
+        days = series[a].keys() & series[b].keys()
+        x, y = [series[a][d] for d in days], [series[b][d] for d in days]
+        assert row.shared_days == len(days)
+        if len(days) < 5 or len(set(x)) == 1 or len(set(y)) == 1:
+            assert row.correlation is None
+        else:
+            assert row.correlation == pytest.approx(statistics.correlation(x, y), abs=1e-9)
+
+
+def test_range_lookup_in_many_ranges(spark):
+    ranges = spark.range(100_000).selectExpr("id * 10 as low", "id * 10 + id % 9 as high", "id as name")
+    odd = spark.createDataFrame([(-50, 2_000_000, -1), (None, 5, -2), (9, 3, -3), (-2**63, 2**63 - 1, -4)], "low long, high long, name long")
+    values = [-51, -50, 0, 1, 15, 11, 999_999, 999_990, 3_000_000, None, 11]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    found = collections.Counter((r.v, r.name) for r in range_lookup(df, "v", ranges.union(odd)).collect())
+    expected = collections.Counter()
+    for v in values:
+        names = [] if v is None else [-4] + [-1] * (-50 <= v <= 2_000_000)
+        if v is not None and 0 <= v < 1_000_000 and v % 10 <= v // 10 % 9:
+            names.append(v // 10)
+        expected.update((v, n) for n in names or [None])
+    assert found == expected
+    assert [tuple(r) for r in range_lookup(df.limit(1), "v", ranges.where("false")).collect()] == [(-51, None)]

@@ -64,6 +64,6 @@ def test_gaps_across_month_buckets(spark):
 
 
 def test_bike_models(spark):
-    df = spark.createDataFrame([("5",), ("39500",), ("J9123",), ("x",), ("50000",)], "b string")
-    got = [r[0] for r in df.select(bikes.bike_model(F.col("b"))).collect()]
-    assert got == ["1st generation 3-speed", None, "2nd generation 3-speed", None, "continuous gear"]
+    df = spark.createDataFrame([("5",), ("39500",), ("J9123",), ("x",), ("50000",)], "bike_id string")
+    assert {r.bike_id: r.model for r in bikes.bike_models(df).collect()} == {
+        "5": "1st generation 3-speed", "39500": None, "J9123": "2nd generation 3-speed", "x": None, "50000": "continuous gear"}
