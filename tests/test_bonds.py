@@ -167,3 +167,16 @@ def test_uncommitted_manifest_version_is_ignored(spark, tmp_path):
     assert sorted(r.v for r in versioned.read_current(spark, root).collect()) == [2, 3]
     versioned.write_table(spark.createDataFrame([(4,)], "v int"), root, mode="append")
     assert sorted(r.v for r in versioned.read_current(spark, root).collect()) == [2, 3, 4]
+
+
+def test_load_takes_unreadable_dates_as_null_but_few_unreadable_numbers(spark, tmp_path):
+    # trades made up for the test
+    def trades(price, day):
+        return _trades(spark, [(str(i), "1", "A", "D", day, "10:00:00", 100.0, None, "a.gz") for i in range(3)]).withColumn(
+            "dollar_price", F.lit(price))
+    loaded = bonds.load_trade_table(trades("100.5", "2024/13/01"), str(tmp_path / "dates"), max_bad=2)
+    assert [(r.trade_date, r.dollar_price, r.year) for r in loaded.collect()] == [(None, 100.5, 2024)] * 3
+    with pytest.raises(RuntimeError, match="3 malformed rows"):
+        bonds.load_trade_table(trades("N/A", "2024/01/02"), str(tmp_path / "numbers"), max_bad=2)
+    loaded = bonds.load_trade_table(trades("N/A", "2024/01/02"), str(tmp_path / "numbers"), max_bad=3)
+    assert [r.dollar_price for r in loaded.collect()] == [None] * 3
