@@ -6,8 +6,9 @@ a step function, so every measure here is computed exactly from its breakpoints
 than by sampling. Times are handled in whole hundredths of a second (``cs``), which is
 the clock's resolution, so breakpoints compare exactly.
 
-Every window is partitioned by game (or game and window length); a game has a bounded
-number of plays, so no task ever holds more than one game's rows.
+Every window is partitioned by game (or game and window length), and a game has a bounded
+number of plays. Where a step makes a row of each event for every window length, these are
+shuffled anew, so that the number of tasks follows from them and not from the few events.
 """
 
 from __future__ import annotations
@@ -231,8 +232,8 @@ def rolling_sign_measure(events: DataFrame, lengths: DataFrame, window_cs: Colum
     A window starting at ``a`` counts the events in ``(a, a + L]``. An event at ``t`` with
     net points ``d`` is inside exactly when ``t - L <= a < t``, so it adds ``d`` at position
     ``t - L`` and removes it at ``t``. Positions are clamped to ``[0, T - L]``, the net is a
-    running sum over sorted positions, and each value holds until the next position. Games
-    with ``T <= L`` have no starts. ``window_cs`` may be a column, to run many lengths in one
+    running sum over sorted positions, and each value holds until the next position (of marks at
+    one position, the last one holds it). Games with ``T <= L`` have no starts. ``window_cs`` may be a column, to run many lengths in one
     job (``keys`` then names the length column).
     """
     keys = list(keys)
@@ -246,9 +247,9 @@ def rolling_sign_measure(events: DataFrame, lengths: DataFrame, window_cs: Colum
     )).alias("m")).select("game_id", *keys, "_S", F.least(F.greatest(F.col("m.p"), F.lit(0)), F.col("_S")).alias("p"), "m.d")
     ends = base.select("game_id", *keys, "_S", F.explode(F.array(F.lit(0).cast("long"), F.col("_S"))).alias("p"),
                        F.lit(0).cast("long").alias("d"))
-    pts = marks.unionByName(ends).groupBy("game_id", *keys, "_S", "p").agg(F.sum("d").alias("d"))
+    pts = marks.unionByName(ends).repartition("game_id", *keys)
     w = Window.partitionBy("game_id", *keys).orderBy("p")
-    pts = pts.withColumn("net", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    pts = pts.withColumn("net", F.sum("d").over(w.rangeBetween(Window.unboundedPreceding, 0)))
     pts = pts.withColumn("_len", F.coalesce(F.lead("p").over(w), F.col("_S")) - F.col("p"))
     g = pts.groupBy("game_id", *keys).agg(
         (F.first("_S") / 100).alias("starts"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,12 @@ def test_rolling_sign_matches_brute_force_on_random_games(spark):
         assert r.win_s + r.tie_s + r.loss_s == pytest.approx(r.starts)
 
 
+def test_window_marks_are_not_gathered_by_position(spark):
+    plan = games.window_shares(_events(spark, [(10.0, 2, 0)], 100.0))._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^]]*)\]", plan)
+    assert keys and not [k for k in keys if re.search(r"\bp#", k)]
+
+
 def test_lead_split_law(spark, sf001):
     for r in games.lead_time_split(spark, sf001).collect():
         assert r.lead_s + r.trail_s + r.tie_s == pytest.approx(r.game_length)
