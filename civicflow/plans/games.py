@@ -325,23 +325,36 @@ def margin_as_of(spark: SparkSession, root: str, step_s: int = PROBE_STEP_S) ->
                       F.col("events_before").cast("long").alias("events_before"))
 
 
+def grid_share(events: DataFrame, steps_s: Sequence[int] = GRID_STEPS_S, window_s: int = WINDOW_S) -> DataFrame:
+    """Share of grid window starts (both ends included) with positive net home scoring, per grid step.
+
+    The net of a window changes only where one of its ends meets an event. It is looked up at these
+    starts alone, and holds for all grid starts up to the next of them.
+    """
+    window_cs = window_s * 100
+    t_cs = cs(F.col("elapsed"))
+    changes = events.filter(F.col("game_length") >= window_s).select(
+        "game_id", (cs(F.col("game_length")) - window_cs).alias("last_cs"),
+        F.explode(F.array(F.lit(0).cast("long"), t_cs, t_cs - window_cs)).alias("a_cs"))
+    changes = changes.filter(F.col("a_cs").between(0, F.col("last_cs"))).distinct()
+    following = F.lead("a_cs").over(Window.partitionBy("game_id").orderBy("a_cs"))
+    starts = changes.select("game_id", "a_cs", F.coalesce(following, F.col("last_cs") + 1).alias("until_cs"))
+    probes = starts.select("*", F.explode(F.array(F.lit(-1), F.lit(1))).alias("side"))
+    probes = probes.withColumn("t_cs", F.when(F.col("side") == 1, F.col("a_cs") + window_cs).otherwise(F.col("a_cs")))
+    net = margin_at(margin_steps(events), probes).groupBy("game_id", "a_cs", "until_cs").agg(
+        F.sum(F.col("side") * F.col("margin")).alias("net"))
+    before = lambda t: F.ceil(F.col(t) / (F.col("step_s") * 100))
+    held = net.select("*", F.explode(F.array(*[F.lit(s) for s in steps_s])).alias("step_s")).withColumn(
+        "held", before("until_cs") - before("a_cs"))
+    g = held.groupBy("step_s").agg(
+        F.sum("held").alias("positions"), F.sum(F.when(F.col("net") > 0, F.col("held")).otherwise(0)).alias("_win"))
+    return g.select(F.col("step_s").cast("int").alias("step_s"), "positions", (100 * F.col("_win") / F.col("positions")).alias("win_pct"))
+
+
 def rolling_grid_share(spark: SparkSession, root: str, steps_s: Sequence[int] = GRID_STEPS_S,
                        window_s: int = WINDOW_S) -> DataFrame:
-    """Share of grid window starts (both ends included) with positive net home scoring."""
-    events = events_of(spark, root)
-    lengths = events.select("game_id", "game_length").distinct().filter(F.col("game_length") >= window_s)
-    grid = lengths.select("game_id", "game_length", F.explode(F.array(*[F.lit(s) for s in steps_s])).alias("step_s"))
-    starts = grid.select("game_id", "step_s", F.explode(F.sequence(
-        F.lit(0).cast("long"), ((cs(F.col("game_length")) - window_s * 100) / (F.col("step_s") * 100)).cast("long")
-    )).alias("k")).withColumn("a_cs", F.col("k") * F.col("step_s") * 100)
-    probes = starts.select("game_id", "step_s", "a_cs", F.explode(F.array(F.lit(0), F.lit(1))).alias("end"))
-    probes = probes.withColumn("t_cs", F.col("a_cs") + F.col("end") * window_s * 100)
-    m = margin_at(margin_steps(events), probes)
-    net = m.groupBy("game_id", "step_s", "a_cs").agg(
-        (F.sum(F.when(F.col("end") == 1, F.col("margin")).otherwise(0))
-         - F.sum(F.when(F.col("end") == 0, F.col("margin")).otherwise(0))).alias("net"))
-    g = net.groupBy("step_s").agg(F.count(F.lit(1)).alias("positions"), F.count_if(F.col("net") > 0).alias("_win"))
-    return g.select(F.col("step_s").cast("int").alias("step_s"), "positions", (100 * F.col("_win") / F.col("positions")).alias("win_pct"))
+    """Share of grid window starts of all games with positive net home scoring."""
+    return grid_share(events_of(spark, root), steps_s, window_s)
 
 
 def centered_profile(spark: SparkSession, root: str, window_s: int = WINDOW_S, step_s: int = CENTER_STEP_S,
@@ -360,8 +373,8 @@ def centered_profile(spark: SparkSession, root: str, window_s: int = WINDOW_S, s
     probes = pairs.select("game_id", "c", F.explode(F.array(F.lit(-1), F.lit(1))).alias("side"))
     probes = probes.withColumn("t_cs", (F.col("c") + F.col("side") * h) * 100)
     m = margin_at(margin_steps(events), probes)
-    net = m.groupBy("game_id", "c").agg(F.sum(F.col("side") * F.col("margin")).alias("net"))
-    per_c = net.groupBy("c").agg(F.count(F.lit(1)).alias("games"), F.avg("net").alias("avg_net"))
+    games = F.count_if(F.col("side") == 1)
+    per_c = m.groupBy("c").agg(games.alias("games"), (F.sum(F.col("side") * F.col("margin")) / games).alias("avg_net"))
     return centers.join(per_c, "c", "left").select(
         F.col("c").cast("double").alias("center_s"), F.coalesce("games", F.lit(0)).cast("long").alias("games"),
         F.coalesce("avg_net", F.lit(0.0)).alias("avg_net"))

@@ -114,6 +114,14 @@ def test_window_marks_are_not_gathered_by_position(spark):
     assert keys and not [k for k in keys if re.search(r"\bp#", k)]
 
 
+def test_grid_share_of_a_very_long_game(spark):
+    ev = _events(spark, [(10.0, 2, 0), (300.0, 0, 3)], 1e9)
+    got = {r.step_s: (r.positions, r.win_pct) for r in games.grid_share(ev, (1, 7)).collect()}
+    # starts from 0 to 9 s see only the first event
+    assert got == {1: (10**9 - 239, pytest.approx(1000 / (10**9 - 239))),
+                   7: ((10**9 - 240) // 7 + 1, pytest.approx(200 / ((10**9 - 240) // 7 + 1)))}
+
+
 def test_lead_split_law(spark, sf001):
     for r in games.lead_time_split(spark, sf001).collect():
         assert r.lead_s + r.trail_s + r.tie_s == pytest.approx(r.game_length)
