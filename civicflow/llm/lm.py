@@ -32,6 +32,8 @@ from civicflow.tables import table_path
 
 MARK = "▁"
 LOG10 = math.log(10)
+#: Runs less probable than this are summed in log space.
+LEAST = 1e-280
 #: Distinct words that a task gathers before it hands on its counts.
 GATHERED = 300_000
 
@@ -57,6 +59,7 @@ class Lattice:
 
     def __init__(self, pieces: list[str], weights: np.ndarray) -> None:
         self.weights = weights.tolist()
+        self.shares = np.exp(weights).tolist()
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if len(p) == 6 and p.startswith("<0x")}
         self.finder = ahocorasick.Automaton()
         self.letters = set()
@@ -98,19 +101,39 @@ class Lattice:
                 edges.append((start, end, i))
         return reach
 
+    def run_log(self, run: str) -> float:
+        """Log probability of a whole run. Sums of plain probabilities are faster, but vanish for long runs."""
+        shares, reach = self.shares, [1.0] + [0.0] * len(run)
+        for last, (i, length) in self.finder.iter(run):
+            reach[last + 1] += reach[last + 1 - length] * shares[i]
+        return math.log(reach[-1]) if reach[-1] > LEAST else self.forward(run)[-1]
+
     def log_probability(self, word: str) -> float:
         runs, single = self.parts(word)
-        return sum(self.forward(r)[-1] for r in runs) + sum(self.weights[i] for i in single)
+        return sum(map(self.run_log, runs)) + sum(self.weights[i] for i in single)
 
-    def add_expected(self, word: str, totals: np.ndarray) -> None:
+    def add_expected(self, word: str, totals: list[float]) -> None:
         """Add to ``totals`` how often each piece is expected in the word."""
         runs, single = self.parts(word)
         for i in single:
             totals[i] += 1
         for run in runs:
+            shares, reach, parts = self.shares, [1.0] + [0.0] * len(run), []
+            for last, (i, length) in self.finder.iter(run):
+                start, end = last + 1 - length, last + 1
+                part = reach[start] * shares[i]
+                reach[end] += part
+                parts.append((start, end, i, part))
+            rest = [0.0] * len(run) + [1.0]
+            if reach[-1] > LEAST:
+                for start, end, i, part in reversed(parts):
+                    if part and rest[end]:
+                        share = part / reach[end] * rest[end]
+                        rest[start] += share
+                        totals[i] += share
+                continue
             edges: list[tuple[int, int, int]] = []
             reach = self.forward(run, edges)
-            rest = [0.0] * len(run) + [1.0]
             for start, end, i in reversed(edges):
                 if rest[end]:
                     share = math.exp(reach[start] + self.weights[i] - reach[end]) * rest[end]
@@ -167,12 +190,13 @@ def fit_pieces(counts: DataFrame, pieces: list[tuple[str, float]], rounds: int)
         shared = counts.sparkSession.sparkContext.broadcast((names, weights))
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            lattice, totals = Lattice(*shared.value), np.zeros(size)
+            lattice, totals = Lattice(*shared.value), [0.0] * size
             for batch in slices(batches, 8192):
                 for word in batch["word"].to_pylist():
                     lattice.add_expected(word, totals)
-            some = np.flatnonzero(totals)
-            yield pa.RecordBatch.from_pydict({"piece": pa.array(some, pa.int64()), "times": pa.array(totals[some])})
+            times = np.array(totals)
+            some = np.flatnonzero(times)
+            yield pa.RecordBatch.from_pydict({"piece": pa.array(some, pa.int64()), "times": pa.array(times[some])})
 
         rows = counts.where("learned > 0").select("word").mapInArrow(expect, "piece long, times double")
         summed = rows.groupBy("piece").agg(F.sum("times").alias("times")).toPandas()

@@ -179,6 +179,18 @@ def test_lattice_sums_all_segmentations():
     assert math.isclose(math.exp(lattice.log_probability("aé")), brute("▁a") * 7 * 8 / 36**2)
 
 
+def test_lattice_sums_long_words_as_short_ones():
+    pieces = ["▁", "a", "b", "ab"]
+    lattice = lm.Lattice(pieces, np.log([0.1, 0.2, 0.3, 0.4]))
+    # each "ab" is one piece or two; 1,000 of them are too improbable for a plain number
+    for times in (3, 1000):
+        expected = [0.0] * len(pieces)
+        lattice.add_expected("ab" * times, expected)
+        two = 0.06 / 0.46
+        assert np.allclose(expected, [1, times * two, times * two, times * (1 - two)])
+        assert math.isclose(lattice.log_probability("ab" * times), math.log(0.1) + times * math.log(0.46))
+
+
 def test_document_scores(spark, odd_docs, no_docs):
     rows = spark.createDataFrame([(1, "a b A"), (2, "b c"), (3, None), (6, "zz a")], "doc_id long, text string")
     found = {r.doc_id: r for r in lm.score_documents(
