@@ -1,27 +1,26 @@
 """Exact similarity join: documents whose sets of word runs overlap in a given part of their union.
 
-Two sets that are similar enough differ in few elements. If the space of all elements is cut into more parts
-than that, some parts of both sets are equal. So each set gets signatures: the space is cut into groups,
-each group into parts, and for every choice of parts in a group a signature says what the set has there.
-Sizes fall into bands, and the numbers of groups and parts follow from the band, such that two similar
-sets always share a signature. Sets that share one are candidates, which are then compared in full.
-
-Equal documents count as one set. At first each set is compared with only three others: of those next to it behind
-its signatures, the ones with which it shares most. What is linked by then needs no further comparison. All
-others are compared with all the rest behind their signatures, by sketches first, which tell most pairs apart.
+All elements have one order, rare ones first. Of two sets that are similar enough, the first few elements of each
+then hold a common one: at most a fifth of a set for an overlap of 80 %. A few elements more, and they have several in
+common. These elements are a set's signatures, and sets that share enough of them are candidates.
+
+Equal documents count as one set. Only what is linked matters, not each similar pair, so candidates are compared
+inside a task, which returns one link for every two groups that it joins. At first each set goes to one signature only,
+which links most copies. Then those signatures are compared in full behind which sets are still apart: the
+sets outside of the largest group there with all others, by small sketches first, which tell most sets apart.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import cache
-from itertools import combinations
+import zlib
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,15 +29,18 @@ from civicflow.llm.components import connected_components
 from civicflow.session import new_run_dir
 from civicflow.tables import table_path
 
-#: A size band ends at this many times its start.
-BAND = 1.25
 #: Bits of a sketch, which bounds from below how many elements two sets differ in.
 SKETCH = 2048
-#: Sets that are connected by signatures are compared with each other once, if they are no more than this; in
-#: larger clusters, the sets behind each signature are.
-CLUSTER = 1 << 10
+#: Sets behind one signature are compared in chunks of about this many.
+CHUNK = 1 << 10
+#: One document in this many is read to find frequent elements, and at most so many of these are put last.
+SAMPLED = 16
+FREQUENT = 1 << 18
+#: Bits of the map that tells which documents to read again.
+MAPPED = 1 << 26
 #: Sets that a task remembers, to sign equal documents once.
 REMEMBERED = 1 << 18
+NONE = np.zeros(0, np.uint64)
 
 
 def shingles(text: bytes | None, length: int) -> np.ndarray:
@@ -54,57 +56,47 @@ def shingles(text: bytes | None, length: int) -> np.ndarray:
     return np.unique(runs)
 
 
-@cache
-def signing(band: int, percent: int) -> tuple[int, int, int, int] | None:
-    """How sets are signed that join with a smaller set of ``band``: groups, parts in a group, parts that a
-    signature leaves out, and signatures that similar sets share beyond the first. None: only equal sets join.
+def frequent_elements(docs: DataFrame, length: int) -> np.ndarray:
+    """Elements that many documents hold, the most frequent last, from a part of the documents.
 
-    Two sets of s and t elements that overlap in ``percent`` of their union differ in (s + t) (100 - percent)
-    / (100 + percent) elements at most.
+    They only set the order of elements. Any order finds all similar sets; this one keeps signatures rare.
     """
-    small = math.ceil(BAND ** (band + 1)) - 1
-    differ = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
-    if differ == 0:
-        return None
-    if differ <= 3:
-        return 1, differ + 3, differ, 0
-    spare = math.ceil(differ / 20 + 3 * math.sqrt(differ / 20))
-    groups = (differ + 2 + spare) // 2
-    return groups, 2, 1, 2 * groups - differ - 1
-
-
-def signatures(values: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set. Similar sets share one; it seldom says that both have nothing somewhere.
-
-    Empty choices would be shared by many sets. A pair shares more signatures than a set has empty ones as a
-    rule, so these are left out; a set that has more of them gets a signature for every two (or one).
-    """
-    own = int(math.log(len(values)) / math.log(BAND) + 1e-9)
-    lowest = int(math.log(max(1, len(values) * percent / 100)) / math.log(BAND) - 1e-9)
-    sums = np.concatenate([np.zeros(1, np.uint64), values.cumsum(dtype=np.uint64)])
-    out = []
-    for band in range(lowest, own + 1):
-        if (plan := signing(band, percent)) is None:
-            continue
-        groups, parts, left_out, spare = plan
-        edges = (np.arange(1, groups * parts) * (2.0**64 / (groups * parts))).astype(np.uint64)
-        ends = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
-        held = np.diff(sums[ends]).reshape(groups, parts)
-        chosen = np.stack([held[:, c].sum(axis=1, dtype=np.uint64) for c in map(list, combinations(range(parts), parts - left_out))], axis=1)
-        chosen = chosen.ravel()
-        names = (np.arange(len(chosen), dtype=np.uint64) + np.uint64((band + 1) << 32)) * np.uint64(0xD6E8FEB86659FD93)
-        out.append(((chosen ^ names) * np.uint64(0x9E3779B97F4A7C15))[chosen != 0])
-        empty = names[chosen == 0]
-        if len(empty) > spare:
-            out.append(np.array([sum(map(int, c)) % 2**64 for c in combinations(empty, min(2, spare + 1))], np.uint64))
-    return np.concatenate([*out, np.zeros(0, np.uint64)])
-
-
-def sign_documents(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values = np.concatenate([NONE, *(shingles(t, length) for t in utf8(batch["text"]))])
+            values, counts = np.unique(values, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["element", "held"])
+
+    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    held = part.mapInArrow(run, "element long, held long").groupBy("element").agg(F.sum("held").alias("held"))
+    most = held.where("held > 2").orderBy(F.desc("held"), "element").limit(FREQUENT).toArrow()
+    return most["element"].to_numpy().view(np.uint64)[::-1]
+
+
+def least_shared(size: int | Column) -> int | Column:
+    """How many signatures a set has in common with a similar one that is no smaller, at least."""
+    return 1 + (F.floor(size / 50) if isinstance(size, Column) else size // 50)
+
+
+def signatures(values: np.ndarray, percent: int, frequent: np.ndarray = NONE, rank: np.ndarray = NONE) -> np.ndarray:
+    """The first elements of a set: two different sets that overlap in ``percent`` of their union have as many of
+    these in common as ``least_shared`` says of the smaller one. Elements in ``frequent`` (sorted) come last, by ``rank``."""
+    if 100 * len(values) < percent * (len(values) + 1):
+        return NONE
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+        late = frequent[at] == values
+        values = np.concatenate([values[~late], values[late][np.argsort(rank[at[late]])]])
+    return values[:len(values) * (100 - percent) // 100 + least_shared(len(values))]
+
+
+def sign_documents(docs: DataFrame, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """``doc_id``, ``set_id`` (null without words), ``n_shingles`` and ``signs`` of every row.
 
     A set that a task has signed a short while ago gets no signatures again.
     """
+    rank = np.argsort(frequent)
+    frequent = frequent[rank]
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("set_id long, n_shingles long, signs array<long>")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +113,7 @@ def sign_documents(docs: DataFrame, length: int, percent: int) -> DataFrame:
                     known.add(set_id)
                 ids.append(set_id)
                 sizes.append(len(values))
-                signs.append(signatures(values, percent).view(np.int64) if new else np.zeros(0, np.int64))
+                signs.append(signatures(values, percent, frequent, rank).view(np.int64) if new else np.zeros(0, np.int64))
             offsets = np.cumsum([0, *map(len, signs)])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(ids, pa.uint64()).view(pa.int64()), pa.array(sizes, pa.int64()),
@@ -130,71 +122,181 @@ def sign_documents(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def read_sets(docs: DataFrame, length: int) -> DataFrame:
-    """``set_id``, its elements and their sketch: one bit for every ``SKETCH``-th part of the space, 1 if the set has
-    an odd number of elements there."""
+def read_sets(docs: DataFrame, length: int, wanted: DataFrame) -> DataFrame:
+    """``set_id``, ``size``, ``sketch`` and ``elements`` of the ``wanted`` documents (``doc_id``), and of a few others.
+
+    Documents are told by a map of bits of fixed size, so texts need not be shuffled.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MAPPED))
+    marks = wanted.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(MAPPED // 64, np.int64)
+    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    packed = zlib.compress(bits, 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(zlib.decompress(packed), np.int64)
         for batch in slices(batches):
-            sets = [s for s in (shingles(t, length) for t in utf8(batch["text"])) if len(s)]
-            sketches = [np.packbits(np.bincount((s % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2 == 1)
-                        for s in sets]
+            at = batch["bit"].to_numpy()
+            batch = batch.filter(pa.array(bits[at // 64] >> (at % 64) & 1 == 1))
+            sets = [s for t in utf8(batch["text"]) if len(s := shingles(t, length))]
             yield pa.RecordBatch.from_pydict({
                 "set_id": pa.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], pa.uint64()).view(pa.int64()),
                 "size": pa.array(map(len, sets), pa.int64()),
-                "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()),
+                "sketch": pa.array([sketch(s) for s in sets], pa.binary()),
                 "elements": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    return docs.select("text").mapInArrow(run, "set_id long, size long, sketch binary, elements binary")
+    return docs.select(bit.alias("bit"), "text").mapInArrow(
+        run, "set_id long, size long, sketch binary, elements binary")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) whose sets overlap in ``percent`` of their union."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            kept = []
-            for a, b in zip(batch["a_elements"].to_pylist(), batch["b_elements"].to_pylist(), strict=True):
-                both = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-                kept.append(100 * both >= percent * ((len(a) + len(b)) // 8 - both))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+def sketch(values: np.ndarray) -> bytes:
+    """One bit for every ``SKETCH``-th part of the space, 1 if the set has an odd number of elements there."""
+    return np.packbits(np.bincount((values % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2 == 1).tobytes()
 
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("elements").alias(f"{side}_elements")), side)
-    return pairs.mapInArrow(run, "a long, b long")
 
+def near_sets(a: int, roots: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Positions of sets of other groups (``roots``) that may be similar to set ``a`` by their sketches, nearest first."""
+    others = np.flatnonzero((roots != roots[a]) & (
+        100 * np.minimum(sizes, sizes[a]) >= percent * np.maximum(sizes, sizes[a])))
+    differ = np.bitwise_count(sketches[others] ^ sketches[a]).sum(axis=1, dtype=np.int64)
+    near = differ * (100 + percent) <= (sizes[others] + sizes[a]) * (100 - percent)
+    return others[near][np.argsort(differ[near])]
 
-def close_pairs(groups: DataFrame, sets: DataFrame, percent: int, chunk: int = 1024) -> DataFrame:
-    """Pairs (``a``, ``b``) of one group (``sign``) but of different ``root`` that may be similar by their sketches,
-    and the number of bits (``differ``) in which these differ.
 
-    Groups are compared in chunks, so a task never holds a large group, and most pairs never become rows.
-    """
-    held = groups.groupBy("sign").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
-    chunks = groups.join(sets.select("set_id", "size", "sketch"), "set_id").join(held, "sign").groupBy(
-        "sign", F.pmod(F.xxhash64("set_id"), "chunks").alias("chunk")).agg(
-        F.collect_list(F.struct("set_id", "root", "size", "sketch")).alias("sets"))
-    both = chunks.select("sign", F.col("sets").alias("a_sets")).join(
-        chunks.select("sign", F.col("sets").alias("b_sets")), "sign")
-
-    def read(column: pa.Array, row: int) -> tuple[np.ndarray, ...]:
-        held = column[row].values
-        sketch = np.frombuffer(b"".join(held.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH // 64)
-        return *(held.field(c).to_numpy() for c in ("set_id", "root", "size")), sketch
+def join_groups(roots: np.ndarray, asks: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Positions of similar sets of different groups (``roots``), one pair for every two groups that they join.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Sets that ask are compared with all others.
+    """
+    roots, sizes = roots.copy(), np.array([len(s) for s in sets])
+    sketches = np.frombuffer(b"".join(map(sketch, sets)), np.uint64).reshape(len(sets), -1)
+    for a in np.flatnonzero(asks):
+        others = near_sets(a, roots, sizes, sketches, percent)
+        while len(others):
+            b, others = others[0], others[1:]
+            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if 100 * both >= percent * (sizes[a] + sizes[b] - both):
+                yield a, b
+                roots[roots == roots[b]] = roots[a]
+                others = others[roots[others] != roots[a]]
+
+
+def by_block(rows: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``run`` makes of all rows of each ``block``."""
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, last = [], None
         for batch in batches:
-            found = [np.zeros((3, 0), np.int64)]
-            for row in range(batch.num_rows):
-                a_ids, a_roots, a_sizes, a_sketches = read(batch["a_sets"], row)
-                b_ids, b_roots, b_sizes, b_sketches = read(batch["b_sets"], row)
-                for a, root, size, sketch in zip(a_ids, a_roots, a_sizes, a_sketches, strict=True):
-                    others = np.flatnonzero((b_roots != root) & (b_ids > a))
-                    differ = np.bitwise_count(b_sketches[others] ^ sketch).sum(axis=1, dtype=np.int64)
-                    near = differ * (100 + percent) <= (b_sizes[others] + size) * (100 - percent)
-                    found.append(np.stack([np.full(near.sum(), a), b_ids[others[near]], differ[near]]))
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), ["a", "b", "differ"])
+            keys = batch["block"].to_numpy()
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)] if len(keys) else []):
+                if parts and keys[start] != last:
+                    yield from run(pa.Table.from_batches(parts)).to_batches()
+                    parts = []
+                parts.append(batch.slice(start, end - start))
+                last = keys[start]
+        if parts:
+            yield from run(pa.Table.from_batches(parts)).to_batches()
+
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(blocks, schema)
+
+
+def link_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join groups within each ``block`` of ``placed``, which has ``set_id``, ``root`` and
+    ``asks`` besides."""
+    def run(block: pa.Table) -> pa.Table:
+        held = [np.frombuffer(e, np.uint64) for e in block["elements"].to_pylist()]
+        pairs = list(join_groups(block["root"].to_numpy(), block["asks"].to_numpy(), held, percent))
+        a, b = block["set_id"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2).T]
+        return pa.table({"a": a, "b": b})
+
+    rows = placed.select("block", "set_id", "root", "asks").join(sets.select("set_id", "elements"), "set_id")
+    return by_block(rows, run, "a long, b long")
+
+
+def near_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``placed`` whose sets may be similar, by their sketches, to one of another group in their block."""
+    columns = ["block", "set_id", "root", "asks"]
+
+    def run(block: pa.Table) -> pa.Table:
+        roots, sizes = block["root"].to_numpy(), block["size"].to_numpy()
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint64).reshape(len(roots), -1)
+        kept = np.zeros(len(roots), bool)
+        for a in np.flatnonzero(block["asks"].to_numpy()):
+            near = near_sets(a, roots, sizes, sketches, percent)
+            kept[near] = True
+            kept[a] |= len(near) > 0
+        return block.select(columns).filter(pa.array(kept))
+
+    rows = placed.select(columns).join(sets.select("set_id", "size", "sketch"), "set_id").select(*columns, "size", "sketch")
+    return by_block(rows, run, "block long, set_id long, root long, asks boolean")
+
+
+def candidates(signed: DataFrame, percent: int) -> DataFrame:
+    """``sign`` and ``set_id`` of sets that share enough signatures with sets of fitting sizes.
+
+    Before the first elements that two sets have in common, neither may have lost too many: a place in the order tells
+    how large (``reach``) the other set can be.
+    """
+    by_size = Window.partitionBy("sign").orderBy("n_shingles", "set_id")
+    smaller = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("sign")
+    rows = signed.select("set_id", "n_shingles", F.posexplode("signs").alias("place", "sign"))
+    rows = rows.withColumn("before", F.lag("set_id").over(by_size)).where("before is null or before <> set_id")
+    common = least_shared(F.col("n_shingles")) - 1 + F.col("n_shingles") - F.col("place")
+    rows = rows.withColumn("common", common).withColumn("reach", F.expr(f"common * {100 + percent} div {percent} - n_shingles"))
+    rows = rows.select(
+        "sign", "set_id", "n_shingles", "reach", F.lead("n_shingles").over(by_size).alias("next"),
+        F.lag("n_shingles").over(by_size).alias("last"), F.min("n_shingles").over(smaller).alias("least"),
+        F.max("reach").over(smaller).alias("farthest"))
+    rows = rows.where(f"next <= reach or (100 * last >= {percent} * n_shingles and farthest >= n_shingles and least <= reach)")
+    # Signatures with the same sets behind them are one.
+    rows = rows.select(
+        "set_id", "n_shingles", F.count("*").over(group).alias("held"),
+        F.bit_xor(F.xxhash64("set_id")).over(group).alias("sign")).where("held > 1").groupBy(
+        "set_id", "n_shingles", "sign").agg(F.count("*").alias("signs"))
+    shared = F.sum("signs").over(Window.partitionBy("set_id"))
+    smallest = F.ceil(F.col("n_shingles") * percent / 100)
+    rows = rows.withColumn("shared", shared).where(F.col("shared") >= least_shared(smallest))
+    return rows.select("sign", "set_id", F.count("*").over(group).alias("held")).where("held > 1").drop("held")
+
+
+def apart(shared: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Rows of ``shared`` (``sign``, ``set_id``) whose signature has sets of several groups behind it.
+
+    Adds ``root``, the set's group; ``main``, the largest group there; and the numbers of sets there (``held``) and
+    outside of the largest group (``outside``).
+    """
+    if roots is None:
+        placed = shared.withColumn("root", F.col("set_id"))
+    else:
+        placed = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "sign", "set_id", F.coalesce("root", "set_id").alias("root"))
+    groups = placed.groupBy("sign", "root").agg(F.count("*").alias("sets")).groupBy("sign").agg(
+        F.max_by("root", F.struct("sets", "root")).alias("main"), F.sum("sets").alias("held"),
+        (F.sum("sets") - F.max("sets")).alias("outside"))
+    return placed.join(groups.where("outside > 0"), "sign")
+
+
+def one_signature(rows: DataFrame, turn: int) -> DataFrame:
+    """Place each set behind one of its signatures: the one with most sets, or on later turns any."""
+    order = F.struct("held", "sign") if turn == 0 else F.struct(F.xxhash64("sign", F.lit(turn)), "held", "sign")
+    chosen = rows.groupBy("set_id", "root").agg(F.max_by(F.struct("sign", "held"), order).alias("at"))
+    chunk = F.pmod(F.xxhash64("set_id", F.lit(turn)), F.ceil(F.col("at.held") / CHUNK))
+    return chosen.select("at.*", F.xxhash64("at.sign", chunk).alias("block"), "set_id", "root", F.lit(True).alias("asks"))
 
-    return both.select("a_sets", "b_sets").mapInArrow(
-        run, "a long, b long, differ long").distinct()
+
+def all_blocks(rows: DataFrame) -> DataFrame:
+    """Place sets so that each one outside of the largest group behind a signature meets all others there.
+
+    Chunks of these sets are the columns of a table, chunks of all sets its rows, and each cell is a block.
+    """
+    return rows.withColumns({
+        "high": F.ceil(F.col("held") / CHUNK), "wide": F.ceil(F.col("outside") / CHUNK), "asks": F.expr("root <> main"),
+    }).withColumns({
+        "row": F.expr("transform(sequence(0, wide - 1), x -> pmod(xxhash64(set_id), high) * wide + x)"),
+        "column": F.expr("transform(sequence(0, high - 1), x -> x * wide + pmod(xxhash64(set_id, 1), wide))"),
+    }).select("sign", "set_id", "root", "asks", F.explode(F.expr("if(asks, array_union(row, column), row)")).alias("cell")).select(
+        F.xxhash64("sign", "cell").alias("block"), "set_id", "root", "asks")
 
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -215,50 +317,23 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    signed = written(sign_documents(docs, length, percent), "signed")
-    by_sign = Window.partitionBy("sign").orderBy("set_id")
-    group = by_sign.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = signed.select("set_id", F.explode("signs").alias("sign")).select(
-        "sign", "set_id", F.lag("set_id").over(by_sign).alias("before"),
-        F.first("set_id").over(group).alias("first"), F.last("set_id").over(group).alias("last"))
-    rows = rows.where("first <> last and (before is null or before <> set_id)")
-    # Signatures with the same sets behind them are one group.
-    shared = written(rows.select(
-        F.bit_xor(F.xxhash64("set_id")).over(group).alias("sign"), "set_id", "before").groupBy(
-        "sign", "set_id", "before").agg(F.count("*").alias("signs")), "shared")
-    wanted = signed.join(shared.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id")).select(F.struct("doc_id").alias("wanted")).distinct()
-    wanted = written(wanted, "wanted")
-    sets = read_sets(docs.join(wanted, F.struct("doc_id") == F.col("wanted"), "left_semi"), length)
-    sets = written(sets.join(shared.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
-
-    neighbours = shared.where("before is not null").groupBy("set_id", "before").agg(F.sum("signs").alias("signs"))
-    neighbours = neighbours.groupBy("set_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("signs", "before")), asc=False), 1, 3).alias("most"))
-    links = written(similar_pairs(neighbours.select(F.explode("most.before").alias("a"), F.col("set_id").alias("b")),
-                                  sets, percent), "links")
-    roots = connected_components(links)
-    clusters = connected_components(shared.select(F.col("before").alias("a"), F.col("set_id").alias("b")))
-    clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct()).select(
-        F.col("node").alias("set_id"), F.col("root").alias("cluster"))
-    small = clusters.groupBy("cluster").agg(F.count("*").alias("held")).where(F.col("held") <= CLUSTER).select("cluster")
-    whole = clusters.join(small, "cluster").select(F.col("cluster").alias("sign"), "set_id")
-    large = shared.join(clusters.join(small, "cluster", "left_anti"), "set_id").select("sign", "set_id")
-    placed = whole.unionByName(large)
-    placed = placed.join(roots, placed.set_id == roots.node, "left").select(
-        "sign", "set_id", F.coalesce("root", "set_id").alias("root"))
-    split = placed.groupBy("sign").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    close = written(close_pairs(placed.join(split, "sign", "left_semi"), sets, percent), "close")
-    closest = close.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a"))
-    links = links.unionByName(written(similar_pairs(closest, sets, percent), "closest"))
-    roots = connected_components(links)
-    rest = close.join(closest, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        rest = rest.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-    rest = rest.where("coalesce(a_root, a) <> coalesce(b_root, b)").select("a", "b")
-    links = links.unionByName(written(similar_pairs(rest, sets, percent), "rest"))
-
-    roots = connected_components(links)
+    signed = written(sign_documents(docs, length, percent, frequent_elements(docs, length)), "signed")
+    shared = written(candidates(signed, percent), "shared")
+    held = shared.select("set_id").distinct()
+    wanted = signed.join(held, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sets = written(read_sets(docs, length, wanted).join(held, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+
+    links, roots = [], None
+    for turn in range(2):
+        placed = written(one_signature(apart(shared, roots), turn), f"placed-{turn}")
+        links.append(written(link_blocks(placed, sets, percent), f"links-{turn}"))
+        roots = connected_components(reduce(DataFrame.unionByName, links))
+        # All sets behind these signatures have met.
+        met = placed.groupBy("sign", "held").agg(F.count("*").alias("sets")).where(f"sets = held and held <= {CHUNK}")
+        shared = shared.join(met, "sign", "left_anti")
+    near = written(near_blocks(all_blocks(apart(shared, roots)), sets, percent), "near")
+    links.append(written(link_blocks(near, sets, percent), "links"))
+    roots = connected_components(reduce(DataFrame.unionByName, links))
     groups = signed.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
     rooted = groups.where("set_id is not null").join(roots, groups.set_id == roots.node, "left").select(
         "set_id", "least_id", F.coalesce("root", "set_id").alias("root"))

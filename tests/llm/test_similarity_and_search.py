@@ -48,7 +48,9 @@ def sets_of(text):
     return frozenset([tuple(tokens)] if 0 < len(tokens) < 5 else zip(*(tokens[k:] for k in range(5)), strict=False))
 
 
-def test_similar_documents_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("chunk", [jaccard.CHUNK, 3])
+def test_similar_documents_equal_brute_force(spark, texts, monkeypatch, chunk):
+    monkeypatch.setattr(jaccard, "CHUNK", chunk)
     sets = [sets_of(t) for _, t in texts]
     root = list(range(len(texts)))
     for i, j in combinations(range(len(texts)), 2):
@@ -76,6 +78,20 @@ def test_similar_sets_always_share_a_signature():
             a, b = (np.unique(np.concatenate([common, part])) for part in (alone[:split], alone[split:]))
             if not np.array_equal(a, b):
                 assert set(jaccard.signatures(a, 80).tolist()) & set(jaccard.signatures(b, 80).tolist())
+                frequent = np.sort(rng.choice(common, size // 2, replace=False))
+                first, second = (jaccard.signatures(s, 80, frequent, np.argsort(frequent % 1009)).tolist() for s in (a, b))
+                assert len(set(first) & set(second)) >= jaccard.least_shared(min(len(a), len(b)))
+
+
+def test_large_groups_of_copies_give_few_links():
+    """Made-up near copies, nearly all pairs of which are similar: one link for each set that joins the others."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(1, 2**63, 200, np.uint64)
+    copies = [np.unique(np.concatenate([base[rng.random(200) > 0.03], rng.integers(1, 2**63, 4, np.uint64)])) for _ in range(300)]
+    other = np.unique(rng.integers(1, 2**63, 200, np.uint64))
+    pairs = list(jaccard.join_groups(np.arange(301), np.ones(301, bool), [*copies, other], 80))
+    assert len(pairs) == 299
+    assert {int(i) for pair in pairs for i in pair} == set(range(300))
 
 
 def tree_of(conversations):
