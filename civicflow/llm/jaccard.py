@@ -5,9 +5,9 @@ then hold a common one: at most a fifth of a set for an overlap of 80 %. A few e
 common. These elements are a set's signatures, and sets that share enough of them are candidates.
 
 Equal documents count as one set. Only what is linked matters, not each similar pair, so candidates are compared
-inside a task, which returns one link for every two groups that it joins. At first each set goes to one signature only,
-which links most copies. Then those signatures are compared in full behind which sets are still apart: the
-sets outside of the largest group there with all others, by small sketches first, which tell most sets apart.
+inside a task, which returns one link for every two groups that it joins: by small sketches first, which tell most sets
+apart, then by all elements. At first each set goes to one signature only, which links most copies. Then those signatures
+are compared in full behind which sets are still apart: the sets outside of the largest group there with all others.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from civicflow.llm.components import connected_components
 from civicflow.session import new_run_dir
 from civicflow.tables import table_path
 
-#: Bits of a sketch, which bounds from below how many elements two sets differ in.
+#: Fewest bits of a sketch, which bounds from below how many elements two sets differ in.
 SKETCH = 2048
 #: Sets behind one signature are compared in chunks of about this many.
 CHUNK = 1 << 10
@@ -151,15 +151,46 @@ def read_sets(docs: DataFrame, length: int, wanted: DataFrame) -> DataFrame:
 
 
 def sketch(values: np.ndarray) -> bytes:
-    """One bit for every ``SKETCH``-th part of the space, 1 if the set has an odd number of elements there."""
-    return np.packbits(np.bincount((values % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) % 2 == 1).tobytes()
+    """One bit for every part of the space, 1 if the set has an odd number of elements there.
 
-
-def near_sets(a: int, roots: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    There are at least twice as many parts as elements, or else the sketches of any two large sets would look alike.
+    """
+    parts = max(SKETCH, 1 << (2 * len(values) - 1).bit_length())
+    return np.packbits(np.bincount((values % np.uint64(parts)).astype(np.int64), minlength=parts) % 2 == 1).tobytes()
+
+
+class Sketches:
+    """Sketches of several lengths, each a power of two. The halves of a long one together are the shorter one."""
+
+    def __init__(self, sketches: list[bytes]) -> None:
+        self.lengths = np.array([len(s) // 8 for s in sketches], np.int64)
+        longest_first = np.argsort(-self.lengths, kind="stable")
+        self.row = np.argsort(longest_first)
+        self.tables: dict[int, np.ndarray] = {}
+        length = self.lengths.max(initial=0)
+        table = np.zeros((0, length), np.uint64)
+        while len(table) < len(sketches):
+            own = b"".join(sketches[i] for i in longest_first[len(table):] if self.lengths[i] == length)
+            table = np.concatenate([table, np.frombuffer(own, np.uint64).reshape(-1, length)])
+            self.tables[length] = table
+            length //= 2
+            table = table[:, :length] ^ table[:, length:]
+
+    def differences(self, a: int, others: np.ndarray) -> np.ndarray:
+        """In how many elements set ``a`` and each of ``others`` differ at least."""
+        lengths = np.minimum(self.lengths[others], self.lengths[a])
+        differ = np.zeros(len(others), np.int64)
+        for length in np.unique(lengths):
+            at, table = lengths == length, self.tables[length]
+            differ[at] = np.bitwise_count(table[self.row[others[at]]] ^ table[self.row[a]]).sum(axis=1, dtype=np.int64)
+        return differ
+
+
+def near_sets(a: int, roots: np.ndarray, sizes: np.ndarray, sketches: Sketches, percent: int) -> np.ndarray:
     """Positions of sets of other groups (``roots``) that may be similar to set ``a`` by their sketches, nearest first."""
     others = np.flatnonzero((roots != roots[a]) & (
         100 * np.minimum(sizes, sizes[a]) >= percent * np.maximum(sizes, sizes[a])))
-    differ = np.bitwise_count(sketches[others] ^ sketches[a]).sum(axis=1, dtype=np.int64)
+    differ = sketches.differences(a, others)
     near = differ * (100 + percent) <= (sizes[others] + sizes[a]) * (100 - percent)
     return others[near][np.argsort(differ[near])]
 
@@ -170,7 +201,7 @@ def join_groups(roots: np.ndarray, asks: np.ndarray, sets: list[np.ndarray], per
     Sets that ask are compared with all others.
     """
     roots, sizes = roots.copy(), np.array([len(s) for s in sets])
-    sketches = np.frombuffer(b"".join(map(sketch, sets)), np.uint64).reshape(len(sets), -1)
+    sketches = Sketches([sketch(s) for s in sets])
     for a in np.flatnonzero(asks):
         others = near_sets(a, roots, sizes, sketches, percent)
         while len(others):
@@ -219,7 +250,7 @@ def near_blocks(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def run(block: pa.Table) -> pa.Table:
         roots, sizes = block["root"].to_numpy(), block["size"].to_numpy()
-        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint64).reshape(len(roots), -1)
+        sketches = Sketches(block["sketch"].to_pylist())
         kept = np.zeros(len(roots), bool)
         for a in np.flatnonzero(block["asks"].to_numpy()):
             near = near_sets(a, roots, sizes, sketches, percent)
@@ -326,7 +357,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     links, roots = [], None
     for turn in range(2):
         placed = written(one_signature(apart(shared, roots), turn), f"placed-{turn}")
-        links.append(written(link_blocks(placed, sets, percent), f"links-{turn}"))
+        near = written(near_blocks(placed, sets, percent), f"near-{turn}")
+        links.append(written(link_blocks(near, sets, percent), f"links-{turn}"))
         roots = connected_components(reduce(DataFrame.unionByName, links))
         # All sets behind these signatures have met.
         met = placed.groupBy("sign", "held").agg(F.count("*").alias("sets")).where(f"sets = held and held <= {CHUNK}")

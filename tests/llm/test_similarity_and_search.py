@@ -94,6 +94,22 @@ def test_large_groups_of_copies_give_few_links():
     assert {int(i) for pair in pairs for i in pair} == set(range(300))
 
 
+def test_sketches_tell_large_sets_apart(spark):
+    """Random sets without common elements, and two pairs of similar ones, one with sketches of different lengths."""
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(1, 2**63, n, np.uint64)) for n in (3, 900, 1100, 2500, 5000, 5500, 6000, 20_000, 20_000)]
+    sets += [sets[2][:1000], sets[7][1500:]]
+    sketches = jaccard.Sketches([jaccard.sketch(s) for s in sets])
+    for a, one in enumerate(sets):
+        least = sketches.differences(a, np.arange(len(sets)))
+        assert least[a] == 0
+        assert all(n <= len(np.setxor1d(one, other)) for n, other in zip(least, sets, strict=True))
+    placed = spark.createDataFrame([(1, i, i, True) for i in range(len(sets))], "block long, set_id long, root long, asks boolean")
+    given = spark.createDataFrame(
+        [(i, len(s), bytearray(jaccard.sketch(s))) for i, s in enumerate(sets)], "set_id long, size long, sketch binary")
+    assert {r.set_id for r in jaccard.near_blocks(placed, given, 80).collect()} == {2, 7, 9, 10}
+
+
 def tree_of(conversations):
     """Every node of the tree of openings, from all prefixes of all conversations."""
     members, children, leaves, saved = defaultdict(list), Counter(), Counter(), Counter()
