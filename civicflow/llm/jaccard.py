@@ -123,7 +123,7 @@ def sign_documents(docs: DataFrame, length: int, percent: int, frequent: np.ndar
 
 
 def read_sets(docs: DataFrame, length: int, wanted: DataFrame) -> DataFrame:
-    """``set_id``, ``size``, ``sketch`` and ``elements`` of the ``wanted`` documents (``doc_id``), and of a few others.
+    """``set_id``, ``size``, ``sketch`` and ``elements`` of the ``wanted`` sets (``set_id``, and ``doc_id`` of a document).
 
     Documents are told by a map of bits of fixed size, so texts need not be shuffled.
     """
@@ -146,8 +146,8 @@ def read_sets(docs: DataFrame, length: int, wanted: DataFrame) -> DataFrame:
                 "sketch": pa.array([sketch(s) for s in sets], pa.binary()),
                 "elements": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    return docs.select(bit.alias("bit"), "text").mapInArrow(
-        run, "set_id long, size long, sketch binary, elements binary")
+    read = docs.select(bit.alias("bit"), "text").mapInArrow(run, "set_id long, size long, sketch binary, elements binary")
+    return read.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def sketch(values: np.ndarray) -> bytes:
@@ -339,7 +339,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     Documents without words are linked with nothing and keep their own id. Null ids keep their row; they name a
     group only if all its ids are null.
 
-    Signatures and the sets that share one are written to the session's shared folder.
+    Signatures, sketches and links are written to the session's shared folder, texts and whole sets are not.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "similar")
@@ -351,20 +351,23 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     signed = written(sign_documents(docs, length, percent, frequent_elements(docs, length)), "signed")
     shared = written(candidates(signed, percent), "shared")
     held = shared.select("set_id").distinct()
-    wanted = signed.join(held, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = written(read_sets(docs, length, wanted).join(held, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    named = written(signed.join(held, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "named")
+    sketches = written(read_sets(docs, length, named).select("set_id", "size", "sketch"), "sketches")
+
+    def linked(placed: DataFrame, turn: int) -> DataFrame:
+        near = written(near_blocks(placed, sketches, percent), f"near-{turn}")
+        sets = read_sets(docs, length, named.join(near, "set_id", "left_semi"))
+        return written(link_blocks(near, sets, percent), f"links-{turn}")
 
     links, roots = [], None
     for turn in range(2):
         placed = written(one_signature(apart(shared, roots), turn), f"placed-{turn}")
-        near = written(near_blocks(placed, sets, percent), f"near-{turn}")
-        links.append(written(link_blocks(near, sets, percent), f"links-{turn}"))
+        links.append(linked(placed, turn))
         roots = connected_components(reduce(DataFrame.unionByName, links))
         # All sets behind these signatures have met.
         met = placed.groupBy("sign", "held").agg(F.count("*").alias("sets")).where(f"sets = held and held <= {CHUNK}")
         shared = shared.join(met, "sign", "left_anti")
-    near = written(near_blocks(all_blocks(apart(shared, roots)), sets, percent), "near")
-    links.append(written(link_blocks(near, sets, percent), "links"))
+    links.append(linked(all_blocks(apart(shared, roots)), 2))
     roots = connected_components(reduce(DataFrame.unionByName, links))
     groups = signed.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
     rooted = groups.where("set_id is not null").join(roots, groups.set_id == roots.node, "left").select(
